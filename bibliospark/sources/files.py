@@ -77,4 +77,4 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
     """The Parquet table at `path`, or an empty frame of `schema`."""
     if parquet_exists(spark, path, schema):
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
