@@ -45,7 +45,9 @@ def resolve_spellings(df: DataFrame, spelling_col: str, country_codes: DataFrame
     rows are kept with NULL.
     """
     countries = _maybe_broadcast(country_keys(country_codes), MAX_BROADCAST_COUNTRIES)
-    f = fold(spelling_col)
+    cols = df.columns
+    df = df.withColumn("_fold", fold(spelling_col))
+    f = F.col("_fold")
     quoted = F.concat(F.lit(r"\Q"), F.replace(f, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
     whole_word = F.concat(F.lit(r"(^|[^\p{L}])"), quoted, F.lit(r"($|[^\p{L}])"))
     exact = F.array_contains(F.col("_keys"), f)
@@ -57,7 +59,6 @@ def resolve_spellings(df: DataFrame, spelling_col: str, country_codes: DataFrame
         F.when(exact, 0).otherwise(F.col("_name_len")).alias("n"),
         F.col("_iso").alias("iso"),
     )
-    cols = df.columns
     return joined.groupBy(*cols).agg(F.min(F.when(F.col("_iso").isNotNull(), rank)).alias("_best")).select(
         *cols, F.col("_best.iso").alias(out_col)
     )
