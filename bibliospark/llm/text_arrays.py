@@ -100,17 +100,30 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of data[start:end] for every span, whatever its length."""
+def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums from which the hash of any span of data follows, with the factors that make it the same anywhere."""
     size = BLOCK_BYTES
     while size < len(data):
         size *= 2
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
+    return sums, down
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of data[start:end] for every span, whatever its length."""
+    sums, down = _sums(data)
     return mixed((sums[end] - sums[start]) * down[start])
 
 
+def byte_gram_hashes(data: np.ndarray, k: int) -> np.ndarray:
+    """The hash of the k bytes from each place on."""
+    sums, down = _sums(data)
+    n = max(0, len(data) - k + 1)
+    return mixed((sums[k:k + n] - sums[:n]) * down[:n])
+
+
 def words(block: Block, kind: np.ndarray) -> Words:
     """The words of a block, as runs() cuts them, in lower case (A-Z only)."""
     data = LOWER[block.data]
