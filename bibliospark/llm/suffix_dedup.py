@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliospark.llm.staging import small_side, staged
+from bibliospark.llm.staging import staged
 from bibliospark.llm.suffix_array import suffix_array
 from bibliospark.llm.text_arrays import Block, blocks, byte_gram_hashes, span_hashes
 from bibliospark.sources.tables import read_table
@@ -32,13 +32,9 @@ from bibliospark.sources.tables import read_table
 LENGTH = 50
 GRAM = 16
 #: Text bytes whose passages one task compares.
-BUCKET_BYTES = 48 << 20
+BUCKET_BYTES = 24 << 20
 #: Bytes in a suffix array, if no single mark has more.
-ARRAY_BYTES = 1 << 18
-#: Documents with repeats up to which these are broadcast.
-BROADCAST_DOCUMENTS = 200_000
-
-_LISTS = "row bigint, whole array<int>, part array<int>"
+ARRAY_BYTES = 1 << 16
 
 
 def passages(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -63,12 +59,16 @@ def passages(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return start[inside], end[inside], text[inside], least[start[inside]]
 
 
-def _lists(values: list[np.ndarray], key: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
-    """The distinct keys, ascending, and for each array of values their lists by key."""
-    order = np.argsort(key, kind="stable")
-    keys, first = np.unique(key[order], return_index=True)
-    ends = np.append(first, len(key)).astype(np.int32)
-    return keys, [pa.ListArray.from_arrays(ends, v[order]) for v in values]
+def _lists(keys: np.ndarray, key: np.ndarray, *values: np.ndarray) -> list[pa.Array]:
+    """The values that belong to each of the ascending keys, as lists."""
+    at = np.searchsorted(keys, key)
+    order = np.argsort(at, kind="stable")
+    ends = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=len(keys)))]).astype(np.int32)
+    return [pa.ListArray.from_arrays(ends, v[order]) for v in values]
+
+
+def _bucket(mark: np.ndarray, buckets: int) -> np.ndarray:
+    return (mark >> np.uint64(20)) % np.uint64(buckets)
 
 
 def _numbered(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -90,52 +90,62 @@ def _first_of(doc: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     return least
 
 
-def _marked(docs: DataFrame, buckets: int, settled: bool) -> DataFrame:
-    """The passages by bucket of their marks, without those that an earlier
-    document of the same batch has as a whole; or, if `settled`, only those."""
+def _marked(docs: DataFrame, buckets: int) -> DataFrame:
+    """The passages by bucket of their marks. Of those that an earlier document
+    of the same block of texts has as a whole, only row and number are sent on."""
+    names = ["bucket", "mark", "same", "doc", "row", "number", "whole_row", "whole_number"]
+
     def mark_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(mark, span_hashes(block.data, start, end), doc[text], row[text], number)
-                     for block, start, end, text, mark, number, doc, row in _numbered(batch)]
-            mark, same, doc, row, number = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 5
-            again = doc > _first_of(doc, same, mark) if len(doc) else np.zeros(0, bool)
-            number = number.astype(np.int32)
-            if settled:
-                keys, (whole,) = _lists([number[again]], row[again])
-                yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), whole, pa.array([[]] * len(keys), pa.list_(pa.int32()))],
-                                                 ["row", "whole", "part"])
-            else:
-                columns = [x[~again] for x in (mark.view(np.int64), same.view(np.int64), doc, row, number)]
-                keys, lists = _lists(columns, (mark[~again] % np.uint64(buckets)).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int32)), *lists], ["bucket", "mark", "same", "doc", "row", "number"])
-
-    return docs.mapInArrow(mark_passages, _LISTS if settled else "bucket int, mark array<bigint>, same array<bigint>, "
-                           "doc array<bigint>, row array<bigint>, number array<int>")
-
-
-def _compare_marks(table: pa.Table) -> pa.Table:
+            for block, start, end, text, mark, number, doc, row in _numbered(batch):
+                if not len(mark):
+                    continue
+                same, doc, row, number = span_hashes(block.data, start, end), doc[text], row[text], number.astype(np.int32)
+                again, bucket = doc > _first_of(doc, same, mark), _bucket(mark, buckets).astype(np.int32)
+                keys, new = np.unique(bucket), ~again
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), *_lists(keys, bucket[new], *(x[new] for x in (mark.view(np.int64), same.view(np.int64), doc, row, number))),
+                     *_lists(keys, bucket[again], row[again], number[again])], names)
+
+    return docs.mapInArrow(mark_passages, "bucket int, mark array<bigint>, same array<bigint>, doc array<bigint>, "
+                           "row array<bigint>, number array<int>, whole_row array<bigint>, whole_number array<int>")
+
+
+def _compare_marks(table: pa.Table, buckets: int) -> pa.Table:
     """The passages of a bucket that an earlier document has as a whole, and
-    the first ones of those whose marks others have too, by document row."""
-    mark, same, doc, row, number = (np.concatenate([x.flatten().to_numpy() for x in table[c].chunks])
-                                    for c in ("mark", "same", "doc", "row", "number"))
-    again = doc > _first_of(doc, same, mark)
-    order = np.lexsort((same, mark))
-    new = np.ones(len(order) + 1, bool)
-    new[1:-1] = mark[order[1:]] != mark[order[:-1]]
-    edges = np.flatnonzero(new)
-    differ = np.maximum.reduceat(same[order], edges[:-1]) != np.minimum.reduceat(same[order], edges[:-1])
-    shared = np.maximum.reduceat(doc[order], edges[:-1]) != np.minimum.reduceat(doc[order], edges[:-1])
-    part = np.zeros(len(order), bool)
-    part[order] = np.repeat(differ & shared, np.diff(edges))
-    part &= ~again
-    keys = np.unique(row[again | part])
-    lists = []
-    for chosen in (again, part):
-        at = np.searchsorted(keys, row[chosen])
-        by_row = np.argsort(at, kind="stable")
-        ends = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=len(keys)))]).astype(np.int32)
-        lists.append(pa.ListArray.from_arrays(ends, number[chosen][by_row]))
-    return pa.table([pa.array(keys), *lists], ["row", "whole", "part"])
+    those whose marks are also on other passages. Of equal passages, the latter
+    are only those of their first document. They go out by groups of documents."""
+    mark, same, doc, row, number, whole_row, whole_number = (
+        np.concatenate([x.flatten().to_numpy() for x in table[c].chunks]) for c in table.column_names[1:])
+    order = np.lexsort((doc, same, mark))
+    mark, same, doc, row, number = (x[order] for x in (mark, same, doc, row, number))
+    new_mark, new = np.ones((2, len(mark)), bool)
+    new_mark[1:] = mark[1:] != mark[:-1]
+    new[1:] = new_mark[1:] | (same[1:] != same[:-1])
+    again = doc > doc[new][np.cumsum(new) - 1]
+    first = np.flatnonzero(new_mark)
+    part = np.zeros(len(mark), bool)
+    if len(mark):
+        several = (np.add.reduceat(new.astype(np.int64), first) > 1) & (
+            np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first))
+        part = ~again & several[np.cumsum(new_mark) - 1]
+    whole_row, whole_number = np.concatenate([whole_row, row[again]]), np.concatenate([whole_number, number[again]])
+    groups = [(x.view(np.uint64) % np.uint64(buckets)).astype(np.int32) for x in (whole_row, row[part])]
+    keys = np.unique(np.concatenate(groups))
+    return pa.table([pa.array(keys), *_lists(keys, groups[0], whole_row, whole_number), *_lists(keys, groups[1], row[part], number[part])],
+                    _GROUPED)
+
+
+_GROUPED = ["documents", "whole_row", "whole_number", "part_row", "part_number"]
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """The numbers of the passages of each document of a group."""
+    whole_row, whole_number, part_row, part_number = (
+        np.concatenate([x.flatten().to_numpy() for x in table[c].chunks]) for c in _GROUPED[1:])
+    keys = np.unique(np.concatenate([whole_row, part_row]))
+    return pa.table([pa.array(keys), *_lists(keys, whole_row, whole_number), *_lists(keys, part_row, part_number)],
+                    ["row", "whole", "part"])
 
 
 def repeated_strings(texts: list[bytes], docs: np.ndarray) -> list[tuple[int, int, int]]:
@@ -249,13 +259,13 @@ def _parts(docs: DataFrame, chosen: DataFrame, buckets: int) -> DataFrame:
                 at = np.flatnonzero(np.isin((text + block.first) << 32 | number, pairs))
                 data = block.data.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((mark[at] % np.uint64(buckets)).astype(np.int32)), pa.array(mark[at].view(np.int64)),
+                    [pa.array(_bucket(mark[at], buckets).astype(np.int32)), pa.array(mark[at].view(np.int64)),
                      pa.array(doc[text[at]]), pa.array(row[text[at]]), pa.array(number[at].astype(np.int32)),
                      pa.array([data[a:b] for a, b in zip(start[at], end[at])], pa.binary())],
                     ["bucket", "mark", "doc", "row", "number", "bytes"])
 
     own = chosen.where(F.size("part") > 0).select("row", "part")
-    return docs.join(small_side(own, BROADCAST_DOCUMENTS), "row").select("doc_id", "row", "text", "part").mapInArrow(
+    return docs.join(own, "row").select("doc_id", "row", "text", "part").mapInArrow(
         cut, "bucket int, mark bigint, doc bigint, row bigint, number int, bytes binary")
 
 
@@ -266,15 +276,16 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "row", "text")
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = int(size // BUCKET_BYTES) + 1
-    compared = _marked(texts, buckets, settled=False).groupBy("bucket").applyInArrow(_compare_marks, _LISTS)
-    gathered = lambda c: F.flatten(F.collect_list(c)).alias(c)  # no more than a document has passages
-    found = staged(compared.unionByName(_marked(texts, buckets, settled=True)).groupBy("row").agg(
-        gathered("whole"), gathered("part")), "repeated_passages")
+    compared = _marked(texts, buckets).groupBy("bucket").applyInArrow(
+        lambda table: _compare_marks(table, buckets), "documents int, whole_row array<bigint>, whole_number array<int>, "
+        "part_row array<bigint>, part_number array<int>")
+    found = staged(compared.groupBy("documents").applyInArrow(
+        _by_document, "row bigint, whole array<int>, part array<int>"), "repeated_passages")
     spans = _parts(texts, found, buckets).groupBy("bucket").applyInArrow(
         _compare_parts, "row bigint, number int, start int, end int")
     spans = spans.groupBy("row").agg(F.collect_list(F.struct("number", "start", "end")).alias("spans"))
     repeats = staged(found.select("row", "whole").join(spans, "row", "left"), "repeats")
-    return docs.join(small_side(repeats, BROADCAST_DOCUMENTS), "row", "left")
+    return docs.join(repeats, "row", "left")
 
 
 def _repeated_bytes(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:

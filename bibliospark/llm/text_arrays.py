@@ -118,10 +118,13 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
 
 
 def byte_gram_hashes(data: np.ndarray, k: int) -> np.ndarray:
-    """The hash of the k bytes from each place on."""
+    """The hash of the k bytes from each place on; its upper bits are the better ones."""
     sums, down = _sums(data)
     n = max(0, len(data) - k + 1)
-    return mixed((sums[k:k + n] - sums[:n]) * down[:n])
+    hashes = sums[k:k + n] - sums[:n]
+    hashes *= down[:n]
+    hashes *= _MIX
+    return hashes
 
 
 def words(block: Block, kind: np.ndarray) -> Words:
