@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -33,39 +34,49 @@ CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Stands after each document.
 END_ID = 0
-#: Encoded strings that a task remembers at once, to encode each of them only once.
-REMEMBERED = 400_000
+#: Symbols that may follow a word; an apostrophe isn't among them, as 's and others are tokens.
+SYMBOLS = ".,;:!?%*&$#|()[]"
+#: Strings whose ids a process remembers, to encode each of them only once.
+REMEMBERED = 1_500_000
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
-
-
-class Encoder:
-    """Token ids of whole texts by a tokenizer that drops white space.
+class Encoder(dict):
+    """Token ids of whole texts by a tokenizer that drops white space and
+    splits words from symbols, as those of the CLIP family do.
 
     No token of such a tokenizer reaches across a space or a line end, so a
-    text's ids are those of the strings between them, one after another.
+    text's ids are those of the strings between them, one after another. This
+    is a dictionary of the strings seen. Most of these are ASCII letters with
+    or without symbols after them. They need none of the tokenizer's
+    normalizing and splitting, which takes most of its time, so the letters go
+    to its model as they are.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = _tokenizer(path)
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({x for p in parts for x in p} - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list({x for p in parts for x in p})
-        for i in range(0, len(new), 10_000):
-            some = new[i:i + 10_000]
-            for x, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[x] = np.array(e.ids, np.int32).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.int32) for p in parts]
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+
+    def __missing__(self, string: str) -> bytes:
+        word = string.rstrip(SYMBOLS)
+        if word.isascii() and word.isalpha():
+            ids = array("i", [t.id for t in self.tokenizer.model.tokenize(word.lower())]).tobytes()
+            ids += self[string[len(word):]] if len(word) < len(string) else b""
+        else:
+            ids = array("i", self.tokenizer.encode(string, add_special_tokens=False).ids).tobytes()
+        self[string] = ids
+        return ids
+
+    def ids(self, text: str) -> np.ndarray:
+        if len(self) > REMEMBERED:
+            self.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), np.int32)
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> Encoder:
+    """One for each Python process, which works on many tasks."""
+    return Encoder(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep_ids: bool = True) -> DataFrame:
@@ -83,11 +94,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, task, seen = Encoder(tokenizer), TaskContext.get().partitionId(), defaultdict(int)
+        encoder, task, seen = shared_encoder(tokenizer), TaskContext.get().partitionId(), defaultdict(int)
         for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
             rows, which, all_ids = [], [], []
-            for row, ids in enumerate(encoder.ids([x or "" for x in batch.column("text").to_pylist()])):
-                ids = np.append(ids, np.int32(END_ID))
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                ids = np.append(encoder.ids(text or ""), np.int32(END_ID))
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start:start + capacity]
                     rows.append((piece, start, len(part), zlib.crc32(part), task, seen[len(part)]))

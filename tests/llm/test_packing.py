@@ -18,9 +18,11 @@ def tokenizer_file():
 def test_ids_are_those_of_the_whole_text(tokenizer_file):
     whole = Tokenizer.from_file(tokenizer_file)
     texts = ["", " ", "Don't STOP now", "áe\x1cb\tc\x85d", "İstanbul ΣΑΣ 12345 !!?", "<|endoftext|> x<|endoftext|>y",
-             "x" * 300, "\n\n a\r\nb ", "naïve café 漢字 ́b"]
-    for text, ids in zip(texts, packing.Encoder(tokenizer_file).ids(texts)):
-        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids, text
+             "x" * 300, "\n\n a\r\nb ", "naïve café 漢字 ́b",
+             "Words, with%%% symbols*** (here) it's| DON'T. x's, K", "".join(map(chr, range(1, 0x250)))]
+    encoder = packing.Encoder(tokenizer_file)
+    for text in texts:
+        assert encoder.ids(text).tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
 def filled(places):
@@ -77,3 +79,13 @@ def test_packed_table(spark, tokenizer_file):
 
 def test_empty_table(spark, tokenizer_file):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file).count() == 0
+
+
+def test_ids_of_stored_texts(spark, tokenizer_file):
+    whole = Tokenizer.from_file(tokenizer_file)
+    for folder in ("odd", "sf0.001"):
+        docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], folder, "documents.parquet"))
+        texts = [r.text for r in docs.where("text IS NOT NULL").collect()]
+        encoder = packing.Encoder(tokenizer_file)
+        for text in texts:
+            assert encoder.ids(text).tolist() == whole.encode(text, add_special_tokens=False).ids
