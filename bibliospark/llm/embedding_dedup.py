@@ -168,7 +168,7 @@ def similar_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFram
     near = _near_blocks(blocks.select("part", "block", "low", "high"), epsilon)
     side = lambda x: blocks.select("part", F.col("block").alias(x), F.col("vectors").alias(f"v{x}"))
     pairs = near.repartition(F.col("part"), F.col("a"), F.col("b")).join(side("a"), ["part", "a"]).join(side("b"), ["part", "b"])
-    links = staged(pairs.select("a", "b", "va", "vb").mapInArrow(compare, "id bigint, links bigint, root bigint"), "vector_links")
+    links = staged(pairs.select("a", "b", "va", "vb").mapInArrow(compare, "id bigint, links bigint, root bigint"), "vector_links", 32)
     components = connected_components(links, "id", "root").withColumnRenamed("vertex", "id")
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     found = (classes.select("key_a", "key_b", "id", "n", "first").join(counts, "id", "left").join(components, "id", "left")

@@ -7,10 +7,11 @@ fewer than 2 * SIGNATURE / CHUNK places, some chunk has at most one
 difference (pigeonhole). One key for every place where that difference could
 be, made of the other numbers of the chunk, therefore finds every such pair.
 
-Found pairs are confirmed on the documents' whole sets of shingles. Within a
-large group of copies not all pairs are looked at: every document is first
-compared with one other of its bucket, and later only with documents that
-aren't connected with it yet.
+Links are confirmed on the documents' whole sets of shingles, which are brought
+together in blocks, not pair by pair. Large groups of copies fill many blocks.
+These are first compared with the block of the group's most typical document,
+to which most copies are similar, and then only with blocks that have documents
+not yet connected with theirs.
 """
 
 from __future__ import annotations
@@ -29,10 +30,10 @@ from bibliospark.sources.tables import read_table
 
 SIGNATURE = 32
 CHUNK = 4
-#: Found pairs whose signatures differ in more places are too far apart to be worth a look at their sets.
-MOST_DIFFERENCES = 20
-#: Rounds in which each document meets one other of its bucket, before all that are still apart meet.
-STAR_ROUNDS = 2
+#: Shingles in a block of sets, unless one set has more.
+BLOCK_SHINGLES = 100_000
+#: Pairs of blocks that a task has in memory at once.
+BLOCK_PAIRS = 32
 
 _SEEDS = mixed(np.arange(1, SIGNATURE + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -86,12 +87,12 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
         sign, f"doc_id {doc_type}, n_shingles bigint, same_a bigint, same_b bigint, signature array<int>")
 
 
-def bucket_keys(signed: DataFrame) -> DataFrame:
+def bucket_keys(classes: DataFrame) -> DataFrame:
     """One row per document, chunk and place of a possible difference: the
     hash of the chunk's other numbers."""
-    keys = [F.xxhash64(F.lit(chunk * CHUNK + left_out), *[F.col("signature")[chunk * CHUNK + i] for i in range(CHUNK) if i != left_out])
-            for chunk in range(SIGNATURE // CHUNK) for left_out in range(CHUNK)]
-    return signed.select("id", F.explode(F.array(*keys)).alias("key"))
+    keys = [F.xxhash64(F.lit(chunk + out), *[F.col("signature")[chunk + i] for i in range(CHUNK) if i != out])
+            for chunk in range(0, SIGNATURE, CHUNK) for out in range(CHUNK)]
+    return classes.select("id", F.explode(F.array(*keys)).alias("key"))
 
 
 def _sets_of(docs: DataFrame, classes: DataFrame, shingle: int) -> DataFrame:
@@ -113,51 +114,93 @@ def _sets_of(docs: DataFrame, classes: DataFrame, shingle: int) -> DataFrame:
             .select("id", "same_a", "text").mapInArrow(cut, "id bigint, shingles array<bigint>").dropDuplicates(["id"]))
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets share at least `percent` of their union."""
-    a, b = (classes.select(F.col("id").alias(x), F.col("signature").alias(f"s{x}"), F.col("n_shingles").alias(f"n{x}"))
-            for x in "ab")
-    differ = F.size(F.filter(F.arrays_zip("sa", "sb"), lambda z: z["sa"] != z["sb"]))
-    close = pairs.join(a, "a").join(b, "b").where(
-        (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")) & (differ <= MOST_DIFFERENCES))
-    a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"h{x}")) for x in "ab")
-    both = F.size(F.array_intersect("ha", "hb"))
-    return (close.select("a", "b", "na", "nb").join(a, "a").join(b, "b")
-            .where(100 * both >= percent * (F.col("na") + F.col("nb") - both)).select("a", "b"))
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(id, root) for the documents of pairs (x, y) of blocks that have links
+    there, where linked ones lead to one root."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ids, blocks_ = [], []
+                for name in ("sx", "sy"):
+                    side = batch.column(name).slice(i, 1).flatten()
+                    sizes = np.diff(side.field("shingles").offsets.to_numpy())
+                    ids.append(side.field("id").to_numpy())
+                    blocks_.append((side.field("shingles").flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes), sizes))
+                both = _shared(*blocks_)
+                linked = 100 * both >= percent * (blocks_[0][2][:, None] + blocks_[1][2] - both)
+                root = linked_roots(*ids, linked)
+                ids = np.concatenate(ids)
+                own = ids != root
+                yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(root[own])], ["id", "root"])
+
+    x, y = (sets.select(F.col("block").alias(n), F.col("sets").alias(f"s{n}")) for n in "xy")
+    return pairs.join(x, "x").join(y, "y").select("sx", "sy").mapInArrow(compare, "id bigint, root bigint")
+
+
+def linked_roots(x: np.ndarray, y: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The smallest id that each of the ids x and y reaches by links between the two."""
+    a, b = x, y
+    while True:
+        far = np.iinfo(np.int64).max
+        new_a = np.minimum(a, np.where(linked, b, far).min(1))
+        new_b = np.minimum(b, np.where(linked, new_a[:, None], far).min(0))
+        if (new_a == a).all() and (new_b == b).all():
+            return np.concatenate([a, b])
+        a, b = new_a, new_b
+
+
+def _shared(x: tuple[np.ndarray, ...], y: tuple[np.ndarray, ...]) -> np.ndarray:
+    """How many shingles each set of one block has in common with each of another."""
+    common = np.intersect1d(x[0], y[0])
+    total = np.zeros((len(x[2]), len(y[2])))
+    for i in range(0, len(common), 4096):
+        some, sides = common[i:i + 4096], []
+        for shingles, owner, sizes in (x, y):
+            at = np.minimum(np.searchsorted(some, shingles), len(some) - 1)
+            has = some[at] == shingles
+            matrix = np.zeros((len(sizes), len(some)), np.float32)
+            matrix[owner[has], at[has]] = 1
+            sides.append(matrix)
+        total += sides[0] @ sides[1].T
+    return total.round().astype(np.int64)
 
 
 def _link_classes(docs: DataFrame, classes: DataFrame, shingle: int, percent: int) -> DataFrame:
     """(id, component) of every class that is similar to another one."""
     keys = bucket_keys(classes)
-    shared = staged(keys.groupBy("key").count().where("count > 1").select("key"), "shared_keys")
+    shared = staged(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared_keys")
     members = staged(keys.join(small_side(shared), "key"), "bucket_members")
-    own = staged(classes.join(members.select("id").distinct(), "id"), "bucket_classes")
-    sets = staged(_sets_of(docs, own, shingle), "shingle_sets")
-    labels = own.select("id", F.col("id").alias("component"))
-    links = tested = own.sparkSession.createDataFrame([], "a bigint, b bigint")
-    for turn in range(STAR_ROUNDS + 1):
-        labelled = members.join(labels, "id")
-        apart = labelled.groupBy("key").agg(
-            F.min("component").alias("least"), F.max("component").alias("most"),
-            F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("other")).where("least < most")
-        apart = staged(apart.select("key", "other.*").toDF("key", "a", "component_a"), "open_buckets")
-        if apart.isEmpty():
-            break
-        if turn == STAR_ROUNDS:  # now everything that is still apart
-            open_ = labelled.join(apart.select("key"), "key")
-            apart = open_.select("key", F.col("id").alias("a"), F.col("component").alias("component_a"))
-            met = open_.join(apart, "key").where("component_a < component")
-        else:
-            met = labelled.join(apart, "key").where("component_a != component")
-        pairs = met.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-        pairs = staged(pairs.join(tested, ["a", "b"], "left_anti"), "candidate_pairs")
-        new = staged(_confirmed(pairs, own, sets, percent), "links")
-        links, tested = links.unionByName(new), tested.unionByName(pairs)
-        if new.isEmpty():
-            continue
-        found = connected_components(links, "a", "b").withColumnRenamed("vertex", "id").checkpoint()
-        labels = own.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
-    return labels
+    typical = staged(members.groupBy("id").agg(F.sum("n").alias("typical")), "typical_members")
+    centres = staged(members.join(typical, "id").groupBy("key").agg(
+        F.max(F.struct("typical", "id")).alias("centre")).select("key", "centre.id").toDF("key", "centre"), "centres")
+    groups = members.join(centres, "key").groupBy("id").agg(F.mode("centre", True).alias("group"))
+
+    own = classes.join(groups, "id").select("id", "doc_id", "same_a", "n_shingles", "group")
+    own = staged(own, "bucket_classes")
+    parts = staged(own.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts")), "group_sizes")
+    placed = staged(own.join(parts, "group").select(
+        "id", "group", F.xxhash64("group", F.pmod(F.xxhash64("id"), "parts")).alias("block")), "set_blocks")
+    sets = staged(_sets_of(docs, own, shingle).join(placed, "id").groupBy("block").agg(
+        F.collect_list(F.struct("id", "shingles")).alias("sets")), "blocks")  # about BLOCK_SHINGLES
+
+    home = placed.select(F.col("id").alias("group"), F.col("block").alias("home"))
+    first = placed.join(home, "group").select(
+        F.least("block", "home").alias("x"), F.greatest("block", "home").alias("y")).distinct()
+    first = staged(first, "first_blocks")
+    links = staged(_compared(first, sets, percent), "first_links", BLOCK_PAIRS)
+    components = connected_components(links, "id", "root").withColumnRenamed("vertex", "id")
+
+    # now all blocks that share a bucket and have documents that are still apart
+    component = F.coalesce("component", "id")
+    here = members.select("id", "key").join(staged(placed.join(components, "id", "left").select(
+        "id", "block", component.alias("component")), "labelled_classes"), "id")
+    here = staged(here.groupBy("key", "block").agg(F.min("component").alias("low"), F.max("component").alias("high")), "bucket_blocks")
+    x, y = here.alias("x"), here.alias("y")
+    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.block") <= F.col("y.block"))
+                  & (F.least("x.low", "y.low") < F.greatest("x.high", "y.high")))
+    rest = rest.select(F.col("x.block").alias("x"), F.col("y.block").alias("y")).distinct().join(first, ["x", "y"], "left_anti")
+    more = staged(_compared(rest, sets, percent), "more_links", BLOCK_PAIRS)
+    return connected_components(links.unionByName(more), "id", "root").withColumnRenamed("vertex", "id")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:

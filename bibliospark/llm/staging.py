@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 from bibliospark.sources.tables import run_dir
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+_ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def staged(df: DataFrame, name: str, rows_per_batch: int | None = None) -> DataFrame:
     """Write `df` once as Parquet and read it back, so that later steps don't
-    compute it again and lost executors lose nothing."""
+    compute it again and lost executors lose nothing. `rows_per_batch` limits
+    what Python functions in it get at once, for rows that are large."""
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    usual = conf.get(_ROWS_PER_BATCH)
+    conf.set(_ROWS_PER_BATCH, rows_per_batch or usual)
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_ROWS_PER_BATCH, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
