@@ -74,11 +74,3 @@ def affiliation_countries(locations) -> Column:
     lead = sorted_set(_leading_fields(locations))
     last = sorted_set(_last_fields(locations))
     return F.when(lead == last, F.array().cast("array<string>")).otherwise(_trimmed_set(last))
-
-
-def split_author_list(text) -> Column:
-    """Author names of a result card: split where ';' meets a line break,
-    each trimmed, empty pieces dropped; NULL text gives []."""
-    parts = F.split(_c(text), r";\r?\n")
-    a = F.filter(F.transform(parts, ws_trim), lambda x: x != "")
-    return empty_if_null(a)

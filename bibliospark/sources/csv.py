@@ -70,6 +70,15 @@ def flat_articles(articles: DataFrame) -> DataFrame:
     )
 
 
+def fitted_locations(articles: DataFrame) -> DataFrame:
+    """The articles with at most 12 locations each: the last one of a longer
+    list holds all that are left, joined by semicolons."""
+    kept = FLAT_LOCATION_COLUMNS - 1
+    rest = F.array_join(F.slice("locations", kept + 1, F.greatest(F.size("locations") - kept, F.lit(0))), ";")
+    return articles.withColumn("locations", F.when(
+        overflows(articles), F.concat(F.slice("locations", 1, kept), F.array(rest))).otherwise(F.col("locations")))
+
+
 def overflows(articles: DataFrame):
     return F.coalesce(F.size("locations"), F.lit(0)) > FLAT_LOCATION_COLUMNS
 

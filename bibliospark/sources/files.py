@@ -69,7 +69,9 @@ def parquet_exists(spark: SparkSession, path: str, schema: str) -> bool:
     try:
         spark.read.schema(schema).parquet(path)
         return True
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
