@@ -105,59 +105,68 @@ def _search_block(block: Block, windows: Windows, before: list[dict]) -> list[di
             for t in range(n)]
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, column: str = "found") -> DataFrame:
-    """Add `column` to `docs`: n_words, n_hit (words in any occurrence of a
-    window), item_ids (of these windows, as sorted strings) and spans, the
-    bytes of the text that the hit words take up, merged.
+def _without(text: str, spans: list[dict]) -> str:
+    """A text without the bytes of the spans, with CUT in their places."""
+    data, parts, end = text.encode(), [], 0
+    for span in spans:
+        parts.append(data[end:span["start"]])
+        end = span["end"]
+    return CUT.join(x.decode() for x in [*parts, data[end:]])
 
-    Words are runs of letters and digits, whatever the case of A-Z. Null
-    texts have none; a null item_id isn't reported, but its words are hit.
-    `items` (item_id, text) go to all tasks in groups of bounded size.
-    """
+
+def _search(docs: DataFrame, items: DataFrame, window: int, column: str | None) -> DataFrame:
+    """`docs` with what is found in `column`, or, without one, with texts that are cut."""
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     groups = size // ITEM_BYTES + 1
-    names = [*docs.columns, column]
-    out = docs.withColumn(column, F.lit(None).cast(FOUND_SCHEMA))
+    names, at = docs.columns, docs.columns.index("text")
+    out = docs.withColumn(column or "_found", F.lit(None).cast(FOUND_SCHEMA))
     for group in range(groups):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(groups)) == group).toArrow()
         texts = pa.concat_arrays([c.cast(pa.large_string()) for c in own["text"].chunks] or [pa.array([], pa.large_string())])
         windows = item_windows(own["item_id"].to_pylist(), texts, window)
+        cut = column is None and group == groups - 1
 
-        def search(batches: Iterator[pa.RecordBatch], windows: Windows = windows) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], windows: Windows = windows, cut: bool = cut) -> Iterator[pa.RecordBatch]:
+            nothing = {"spans": [], "item_ids": []}
             for batch in batches:
-                before = batch.column(batch.num_columns - 1)
-                found = [row for block in blocks(batch.column("text")) for row in _search_block(
-                    block, windows, [x or {"spans": [], "item_ids": []} for x in before.slice(block.first, len(block.starts) - 1).to_pylist()]
-                    if before.null_count < len(before) else [])]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, _FOUND)], names)
-
-        out = (staged(out, "passages") if group else out).mapInArrow(search, out.schema)
+                before, found = batch.column(batch.num_columns - 1), []
+                for block in blocks(batch.column("text")):
+                    known = before.slice(block.first, len(block.starts) - 1)
+                    found += _search_block(block, windows, [] if known.null_count == len(known) else [
+                        x or nothing for x in known.to_pylist()])
+                columns = batch.columns[:-1]
+                if not cut:
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(found, _FOUND)], [*names, column or "_found"])
+                    continue
+                texts = columns[at].to_pylist()
+                for row, f in enumerate(found):
+                    if f["spans"]:
+                        texts[row] = _without(texts[row], f["spans"])
+                columns[at] = pa.array(texts, columns[at].type)
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+        out = (staged(out, "passages") if group else out).mapInArrow(search, docs.schema if cut else out.schema)
     return out
 
 
+def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, column: str = "found") -> DataFrame:
+    """Add `column` to `docs`: n_words, n_hit (words in any occurrence of a
+    window), item_ids (of these windows, as sorted strings) and spans, the
+    bytes of the text that the hit words take up, merged.
+
+    Words are runs of letters and digits, whatever the case of A-Z. Null
+    texts have none; a null item_id isn't reported, but its words are hit.
+    `items` (item_id, text) go to all tasks in groups of bounded size.
+    """
+    return _search(docs, items, window, column)
+
+
 def cut_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents, with their own columns, without the words that
     find_passages() hits. CUT stands in the place of each passage; texts
     without one stay as they are, to the byte."""
-    found, names = find_passages(docs, items, window, "_found"), docs.columns
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index("text")
-            texts = batch.column(at).to_pylist()
-            for row, found in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
-                if found["spans"]:
-                    data, parts, end = texts[row].encode(), [], 0
-                    for span in found["spans"]:
-                        parts.append(data[end:span["start"]])
-                        end = span["end"]
-                    texts[row] = CUT.join(x.decode() for x in [*parts, data[end:]])
-            columns = batch.columns[:-1]
-            columns[at] = pa.array(texts, batch.schema.field(at).type)
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-    return found.mapInArrow(cut, docs.schema)
+    return _search(docs, items, window, None)
 
 
 def find_benchmark_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,8 +36,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
 #: Symbols that may follow a word; an apostrophe isn't among them, as 's and others are tokens.
 SYMBOLS = ".,;:!?%*&$#|()[]"
-#: Strings whose ids a process remembers, to encode each of them only once.
-REMEMBERED = 1_500_000
+#: Strings whose ids a task remembers, to encode each of them only once.
+REMEMBERED = 400_000
 
 
 class Encoder(dict):
@@ -75,7 +75,7 @@ class Encoder(dict):
 
 @lru_cache(maxsize=1)
 def shared_encoder(path: str) -> Encoder:
-    """One for each Python process, which works on many tasks."""
+    """Loaded once by each Python process, which works on many tasks."""
     return Encoder(path)
 
 
@@ -112,6 +112,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep
                 ends = np.cumsum([0] + [r[2] for r in rows]).astype(np.int32)
                 columns.append(pa.ListArray.from_arrays(ends, np.concatenate(all_ids)))
             yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
+        encoder.clear()  # the process may go on to other work, which needs the memory
 
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
