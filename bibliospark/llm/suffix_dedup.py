@@ -32,7 +32,7 @@ from bibliospark.sources.tables import read_table
 LENGTH = 50
 GRAM = 16
 #: Text bytes whose passages one task compares.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 8 << 20
 #: Bytes in a suffix array, if no single mark has more.
 ARRAY_BYTES = 1 << 16
 
