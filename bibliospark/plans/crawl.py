@@ -5,7 +5,7 @@ a max_by aggregate, so a URL fetched many times is reduced map-side."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bibliospark.functions.text import ws_trim
@@ -101,3 +101,25 @@ SELECT site, kind, count(*)::BIGINT AS n_fetches,
        count(DISTINCT url)::BIGINT AS n_urls, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
 FROM web_pages GROUP BY site, kind
 """
+
+
+def fetch_recoveries(attempts: DataFrame) -> DataFrame:
+    """URLs that were fetched after at least two failures in a row: how often,
+    after how many failures at most, and the longest time from the first of
+    them to the success, in seconds."""
+    success = F.coalesce(F.col("status") == 200, F.lit(False))
+    before = Window.partitionBy("url").orderBy("attempted_at", "attempt_id").rowsBetween(Window.unboundedPreceding, -1)
+    at = F.col("attempted_at").cast("double")
+    runs = (
+        attempts.select("url", "attempted_at", "attempt_id", success.alias("ok"))
+        .withColumn("run", F.coalesce(F.sum(F.col("ok").cast("int")).over(before), F.lit(0)))
+        .groupBy("url", "run")
+        .agg(F.count_if(~F.col("ok")).alias("failures"), F.max(F.when(F.col("ok"), at)).alias("end"), F.min(at).alias("start"))
+    )
+    return runs.where("failures >= 2 AND end IS NOT NULL").groupBy("url").agg(
+        F.count(F.lit(1)).alias("n_recoveries"), F.max("failures").alias("max_failures"),
+        F.max(F.col("end") - F.col("start")).alias("max_wait_seconds"))
+
+
+def fetch_recoveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fetch_recoveries(read_table(spark, data_dir, "fetch_attempts"))

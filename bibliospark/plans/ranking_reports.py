@@ -314,6 +314,33 @@ GROUP BY source_id, year
 """
 
 
+def journal_quartile_changes(rankings: DataFrame) -> DataFrame:
+    """Journals whose best quartile differs from the one of the year before;
+    years without a quartile have no change into or out of them."""
+    by_year = Window.partitionBy("source_id").orderBy("year")  # a journal has few years
+    return (
+        journal_rank_history(rankings)
+        .where(F.col("best_quartile").isNotNull())
+        .select(
+            "source_id", "year", F.lag("best_quartile").over(by_year).alias("previous_quartile"),
+            F.col("best_quartile").alias("quartile"), F.lag("year").over(by_year).alias("_before"),
+        )
+        .where("_before = year - 1 AND previous_quartile != quartile")
+        .drop("_before")
+    )
+
+
+def journal_quartile_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journal_quartile_changes(_rankings(spark, data_dir))
+
+
+JOURNAL_QUARTILE_CHANGES_SQL = f"""
+WITH h AS ({JOURNAL_RANK_HISTORY_SQL})
+SELECT b.source_id, b.year, a.best_quartile AS previous_quartile, b.best_quartile AS quartile
+FROM h a JOIN h b ON a.source_id = b.source_id AND b.year = a.year + 1 AND a.best_quartile <> b.best_quartile
+"""
+
+
 def top_journals_per_category_year(rankings: DataFrame, k: int = 10) -> DataFrame:
     """For each (category, year), the k journals with the highest SJR score.
 

@@ -46,3 +46,12 @@ def test_article_reasons_edge_rows(spark):
         "a": [], "b": ["no_title"], "c": ["bad_year"], "d": ["bad_year"], "e": ["no_year"],
         "f": ["no_authors", "no_year"], "g": ["bad_year", "no_authors", "no_title"],
     }
+
+
+def test_fetch_recoveries(spark):
+    """Attempts made up for the test: two recoveries, a single failure, and failures without a success."""
+    rows = [("a", 0, 500), ("a", 10, None), ("a", 40, 200), ("a", 50, 404), ("a", 60, 200), ("a", 70, 503), ("a", 71, 503),
+            ("a", 71, 500), ("a", 90, 200), ("b", 0, 500), ("b", 1, 200), ("c", 0, 500), ("c", 1, 500)]
+    attempts = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "attempt_id long, url string, s long, status int")
+    got = crawl.fetch_recoveries(attempts.selectExpr("*", "timestamp_seconds(s) AS attempted_at"))
+    assert [tuple(r) for r in got.collect()] == [("a", 2, 3, 40.0)]

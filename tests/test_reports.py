@@ -65,3 +65,11 @@ def test_category_year_pivot_cells_sum_to_counts(spark, sf_dir):
     total = sum(v or 0 for v in sums)
     counts = rr.category_year_counts_job(spark, sf_dir).agg(F.sum("n_articles")).first()[0]
     assert total == counts
+
+
+def test_quartile_changes(spark, sf_dir, odd_dir):
+    for folder in (sf_dir, odd_dir):
+        assert_same_rows(rr.journal_quartile_changes_job(spark, folder), duck_for(folder), rr.JOURNAL_QUARTILE_CHANGES_SQL)
+    rows = [(1, "Q1", "2018"), (1, "Q2", "2019"), (1, "Q2", "2020"), (1, "-", "2021"), (1, "Q1", "2022"), (None, "Q1", "2018")]
+    few = spark.createDataFrame([(*r, "", "") for r in rows], "source_id long, quartile string, year string, title string, sjr string")
+    assert [tuple(r) for r in rr.journal_quartile_changes(few).collect()] == [(1, 2019, "Q1", "Q2")]
