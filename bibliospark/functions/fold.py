@@ -31,8 +31,9 @@ ACCENTED, UNACCENTED = _accent_table()
 
 
 def strip_accents(c) -> Column:
-    """Replace accented Latin letters by their base letter ('ü' -> 'u')."""
-    return F.translate(_c(c), ACCENTED, UNACCENTED)
+    """Replace accented Latin letters by their base letter ('ü' -> 'u'), also
+    where the accent is a character of its own."""
+    return F.regexp_replace(F.translate(_c(c), ACCENTED, UNACCENTED), r"\p{M}", "")
 
 
 def fold(c) -> Column:

@@ -72,7 +72,7 @@ def predict_missing_quartile(rankings: DataFrame) -> tuple[DataFrame, float]:
     acc = holdout_accuracy(model, features)
     labels = model.stages[0].labels
     missing = features.where(F.col("label_text").isNull()).join(rankings.select("doc_id", "quartile"), "doc_id").where(
-        F.col("quartile").isNull() | ws_trim("quartile").isin("", "-")
+        F.col("quartile").isNull() | F.col("quartile").isin("", "-")
     )
     to_label = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
     preds = model.transform(missing).select("doc_id", to_label.alias("quartile_pred"))

@@ -2,6 +2,9 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from bibliospark.functions.fold import fold
 from bibliospark.plans import geo
 from tests.conftest import assert_same_rows, data_root, duck_for
 
@@ -35,3 +38,8 @@ def test_resolution_edge_spellings(spark):
         "usa": "USA", "Niger": "NER", "türkiye": "TUR", "TURKIYE": "TUR", "Univ A": None,
         "Iran": "IRN", "Korea": "KOR", "  united  states ": "USA",
     }
+
+
+def test_accents_that_are_characters_of_their_own(spark):
+    got = spark.range(1).select(fold(F.lit("Co\u0302te  D\u2019Ivoire \u00e9")).alias("f")).first().f
+    assert got == "cote d\u2019ivoire e"
