@@ -1,12 +1,11 @@
 """Resolving affiliation country spellings to ISO 3166 alpha-3 codes.
 
-Spellings are matched once per distinct value, never per article row. The
-ISO table is tiny and fixed (a few hundred countries at most), so it is
-broadcast after a size check and the match is a broadcast nested-loop join
-over the distinct spellings: an exact match of the folded spelling with a
-code, name or alias wins; otherwise the country with the shortest name that
-contains the spelling as whole words; ties go to the smaller code. There is
-no edit distance, so 'Iran' never becomes 'Iraq'.
+Spellings are matched once per distinct value, never per article row. An
+exact match of the folded spelling with a code, name or alias wins; otherwise
+the country with the shortest name that contains the spelling as whole words;
+ties go to the smaller code. All these spellings of a country are listed
+beforehand, so the match is an equi-join. There is no edit distance, so 'Iran'
+never becomes 'Iraq'.
 """
 
 from __future__ import annotations
@@ -20,48 +19,33 @@ from bibliospark.plans import sqltext as q
 from bibliospark.plans.article_reports import articles_per_country
 from bibliospark.sources.tables import read_table
 
-# Reference tables larger than this are joined without a broadcast.
-MAX_BROADCAST_COUNTRIES = 10_000
 
-
-def country_keys(country_codes: DataFrame) -> DataFrame:
-    """Per country: code, folded name, name length and all folded match keys."""
-    keys = F.concat(F.array("iso_alpha3", "name"), F.coalesce("aliases", F.array().cast("array<string>")))
-    return country_codes.select(
-        F.col("iso_alpha3").alias("_iso"),
-        fold("name").alias("_name_fold"),
-        F.transform(keys, fold).alias("_keys"),
-    ).withColumn("_name_len", F.length("_name_fold"))
+# Every piece of a folded name that neither begins nor ends within a word.
+_WHOLE_WORDS = r"""
+flatten(transform(
+    filter(sequence(1, length(name)), i -> i = 1 OR NOT substring(name, i - 1, 1) RLIKE '\\p{L}'),
+    i -> transform(
+        filter(sequence(i, length(name)), j -> j = length(name) OR NOT substring(name, j + 1, 1) RLIKE '\\p{L}'),
+        j -> substring(name, i, j - i + 1))))
+"""
 
 
-def _maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+def country_keys(country_codes: DataFrame) -> DataFrame:
+    """Each folded spelling that names a country, with the code it stands for."""
+    given = F.concat(F.array("iso_alpha3", "name"), F.coalesce("aliases", F.array().cast("array<string>")))
+    exact = country_codes.select(
+        F.explode(given).alias("key"), F.lit(0).alias("inexact"), F.lit(0).alias("length"), "iso_alpha3"
+    ).withColumn("key", fold("key"))
+    names = country_codes.select("iso_alpha3", fold("name").alias("name")).where("name != ''")
+    parts = names.select(F.explode(F.expr(_WHOLE_WORDS)).alias("key"), F.lit(1), F.length("name"), "iso_alpha3")
+    best = F.min(F.struct("inexact", "length", "iso_alpha3"))
+    return exact.union(parts).where("key != ''").groupBy("key").agg(best.alias("best")).select("key", "best.iso_alpha3")
 
 
 def resolve_spellings(df: DataFrame, spelling_col: str, country_codes: DataFrame, out_col: str = "iso_alpha3") -> DataFrame:
-    """Add `out_col`, the ISO code of each row's spelling, or NULL.
-
-    `df` must hold each spelling once (extra columns ride along); unmatched
-    rows are kept with NULL.
-    """
-    countries = _maybe_broadcast(country_keys(country_codes), MAX_BROADCAST_COUNTRIES)
-    cols = df.columns
-    df = df.withColumn("_fold", fold(spelling_col))
-    f = F.col("_fold")
-    quoted = F.concat(F.lit(r"\Q"), F.replace(f, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    whole_word = F.concat(F.lit(r"(^|[^\p{L}])"), quoted, F.lit(r"($|[^\p{L}])"))
-    exact = F.array_contains(F.col("_keys"), f)
-    contains = F.when(F.instr(F.col("_name_fold"), f) > 0, F.regexp_like(F.col("_name_fold"), whole_word)).otherwise(F.lit(False))
-    cond = (f != "") & (exact | contains)
-    joined = df.join(countries, cond, "left")
-    rank = F.struct(
-        F.when(exact, 0).otherwise(1).alias("p"),
-        F.when(exact, 0).otherwise(F.col("_name_len")).alias("n"),
-        F.col("_iso").alias("iso"),
-    )
-    return joined.groupBy(*cols).agg(F.min(F.when(F.col("_iso").isNotNull(), rank)).alias("_best")).select(
-        *cols, F.col("_best.iso").alias(out_col)
-    )
+    """Add `out_col`, the ISO code of each row's spelling, or NULL."""
+    keys = country_keys(country_codes).select(F.col("key").alias("_fold"), F.col("iso_alpha3").alias(out_col))
+    return df.withColumn("_fold", fold(spelling_col)).join(keys, "_fold", "left").drop("_fold")
 
 
 def country_spellings(articles: DataFrame) -> DataFrame:

@@ -43,3 +43,17 @@ def test_resolution_edge_spellings(spark):
 def test_accents_that_are_characters_of_their_own(spark):
     got = spark.range(1).select(fold(F.lit("Co\u0302te  D\u2019Ivoire \u00e9")).alias("f")).first().f
     assert got == "cote d\u2019ivoire e"
+
+
+def test_parts_of_names(spark):
+    # Made-up aliases; the names are cut at every character that is no letter.
+    codes = spark.createDataFrame(
+        [("PRK", "Korea (the Democratic People's Republic of)", None), ("KOR", "Korea (the Republic of)", ["Rep. Korea"]),
+         ("CIV", "C\u00f4te d'Ivoire", []), ("XXA", "", []), ("XXB", None, [""])],
+        "iso_alpha3 string, name string, aliases array<string>",
+    )
+    want = {"Korea": "KOR", "Republic of": "KOR", "(the Republic": "KOR", "People": "PRK", "s Republic": "PRK", "Kore": None,
+            "rep. korea": "KOR", "Co\u0302te": "CIV", "ivoire": "CIV", "d": "CIV", "voire": None, "": None, " ": None, "xxb": "XXB"}
+    spellings = spark.createDataFrame([(s,) for s in want] + [(None,)], "spelling string")
+    got = dict(tuple(r) for r in geo.resolve_spellings(spellings, "spelling", codes).collect())
+    assert got == want | {None: None}
