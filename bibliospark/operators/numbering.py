@@ -1,9 +1,9 @@
 """Dense, ordered surrogate keys without a single-task global sort.
 
-Rows are range-partitioned in key order and written to the shared
-checkpoint folder once, so the partitioning is fixed even if a task reruns.
-Each partition then numbers its rows locally, and the ids are shifted by the
-row counts of the earlier partitions of the same group. Only the per
+Rows are range-partitioned and sorted in key order and written, with their
+place in their partition, to the shared checkpoint folder once, so the places
+are fixed even if a task reruns. The ids are these places, shifted by the row
+counts of the earlier partitions of the same group. Only the per
 (partition, group) counts, one small row each, meet in a single window.
 """
 
@@ -36,23 +36,23 @@ def number_in_order(
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     staged = (
         df.repartitionByRange(int(n), *keys)
-        .withColumn("_pid", F.spark_partition_id())
+        .sortWithinPartitions(*keys)
+        .withColumn("_at", F.monotonically_increasing_id())
         .checkpoint(eager=True)
+        .withColumn("_pid", F.shiftright("_at", 33))  # the partition is in the upper bits
     )
-    counts = staged.groupBy("_pid", group_col).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = staged.groupBy("_pid", group_col).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_at").alias("_first"))
     before = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", group_col, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    offsets = counts.select("_pid", group_col, (F.coalesce(F.sum("_cnt").over(before), F.lit(0)) + 1 - F.col("_first")).alias("_off"))
     if base is not None:
         offsets = (
             offsets.join(base, group_col, "left")
             .withColumn("_off", F.col("_off") + F.coalesce("_base", F.lit(0)))
             .drop("_base")
         )
-    local = F.row_number().over(Window.partitionBy("_pid", group_col).orderBy(*order))
-    numbered = staged.withColumn("_rn", local)
     # offsets hold one row per (range partition, group): small by construction
     return (
-        numbered.join(F.broadcast(offsets), ["_pid", group_col])
-        .withColumn(id_col, (F.col("_off") + F.col("_rn")).cast("long"))
-        .drop("_pid", "_rn", "_off")
+        staged.join(F.broadcast(offsets), ["_pid", group_col])
+        .withColumn(id_col, (F.col("_off") + F.col("_at")).cast("long"))
+        .drop("_pid", "_at", "_off")
     )

@@ -8,7 +8,8 @@ validity range) and a fact table of foreign keys. Loads only insert:
   with an anti-join and numbered on from the table's largest id, in order of
   the member lower-cased, then by code point (numbers in numeric order);
 * facts: each input row resolves its keys with left equi-joins against the
-  dimensions (a member held twice resolves to its lowest id), distinct key
+  dimensions (a member held twice resolves to its lowest id). The joins are on
+  SHA-256 hashes of the members, so no long text is shuffled. Distinct key
   combinations are compared null-safely with the stored facts, and only new
   combinations are appended.
 
@@ -136,7 +137,7 @@ def _stored_rows(spark: SparkSession, wh: str, dims: list[Dimension]) -> DataFra
 
 def load_dimensions(spark: SparkSession, source: DataFrame, wh: str, dims: list[Dimension]) -> int:
     """Append unseen members to every dimension table; returns how many."""
-    shared_dir(spark)
+    shared_dir(spark)  # numbering checkpoints there
     stored = _stored_rows(spark, wh, dims)
     new = (
         _member_rows(source, dims)
@@ -146,12 +147,14 @@ def load_dimensions(spark: SparkSession, source: DataFrame, wh: str, dims: list[
     base = stored.groupBy("dimension").agg(F.max("id").alias("_base"))
     numbered = number_in_order(
         new, [F.col("num"), F.lower("member"), F.col("member")], group_col="dimension", base=base
-    ).checkpoint(eager=True)
-    added = numbered.count()
+    )
+    path = run_dir(spark, "new_members")
+    numbered.select("dimension", "id", "member").write.partitionBy("dimension").parquet(path)
+    members = spark.read.schema("id bigint, member string, dimension string").parquet(path)
+    added = members.count()
     if added:
         for d in dims:
-            rows = numbered.where(F.col("dimension") == d.name)
-            rows.select(
+            members.where(F.col("dimension") == d.name).select(
                 F.col("id").alias(d.key), F.col("member").cast(d.dtype).alias(d.name), *_validity()
             ).write.mode("append").parquet(os.path.join(wh, d.table))
     return added
@@ -162,16 +165,30 @@ def dimension_rows(spark: SparkSession, wh: str, dims: list[Dimension]) -> DataF
     return _stored_rows(spark, wh, dims)
 
 
+def _hash(member: Column) -> Column:
+    return F.sha2(member.cast("string"), 256)
+
+
+def _member_ids(spark: SparkSession, wh: str, dims: list[Dimension]) -> DataFrame:
+    """(dimension, hash, id) of every member, stored by dimension. Read from
+    files, each dimension's size is known before its join: small ones are
+    broadcast, and hot keys of large ones can be split."""
+    path = run_dir(spark, "member_ids")
+    ids = _stored_rows(spark, wh, dims).groupBy("dimension", _hash(F.col("member")).alias("hash")).agg(F.min("id").alias("id"))
+    ids.write.partitionBy("dimension").parquet(path)
+    return spark.read.schema("hash string, id bigint, dimension string").parquet(path)
+
+
 def resolve_keys(spark: SparkSession, source: DataFrame, wh: str, dims: list[Dimension]) -> DataFrame:
     """One row per input row with its foreign key per dimension (NULL when
-    the value is not a member; the lowest id when a member is held twice)."""
-    keyed = source.select(*[d.member().alias(f"_m_{d.name}") for d in dims])
+    the value is not a member; the lowest id when a member is held twice).
+    Rows without a member look for their own doc_id, which matches nothing but
+    spreads them over the tasks."""
+    none = F.concat(F.lit("none of "), F.col("doc_id"))
+    keyed = source.select(*[F.coalesce(_hash(d.member().cast(d.dtype)), none).alias(f"_m_{d.name}") for d in dims])
+    ids = _member_ids(spark, wh, dims)
     for d in dims:
-        lookup = (
-            spark.read.schema(d.schema()).parquet(os.path.join(wh, d.table))
-            .groupBy(F.col(d.name).alias(f"_m_{d.name}"))
-            .agg(F.min(d.key).alias(d.key))
-        )
+        lookup = ids.where(F.col("dimension") == d.name).select(F.col("hash").alias(f"_m_{d.name}"), F.col("id").alias(d.key))
         keyed = keyed.join(lookup, f"_m_{d.name}", "left")
     return keyed.select(*[d.key for d in dims])
 
@@ -188,7 +205,6 @@ def load_facts(spark: SparkSession, source: DataFrame, wh: str, dims: list[Dimen
     new = combos.join(stored.select(*keys), same, "left_anti")
     base = stored.agg(F.max("id_fact").alias("_base"))
     numbered = number_in_order(new, [F.col(k).asc_nulls_first() for k in keys], base=base, id_col="id_fact")
-    numbered = numbered.checkpoint(eager=True)
     added = numbered.count()
     if added:
         numbered.select("id_fact", *keys, *_validity()).write.mode("append").parquet(path)
@@ -200,12 +216,9 @@ def read_facts(spark: SparkSession, wh: str, star: str) -> DataFrame:
 
 
 def load_star(spark: SparkSession, source: DataFrame, wh: str, dims: list[Dimension], star: str) -> None:
-    """Dimensions first, then facts; the projected input is staged once in
-    the shared folder so both steps read it without rescanning the source."""
-    cols = sorted({c for c in source.columns})
-    staged = source.select(*cols).checkpoint(eager=True)
-    load_dimensions(spark, staged, wh, dims)
-    load_facts(spark, staged, wh, dims, star)
+    """Dimensions first, then facts; each step reads the source itself."""
+    load_dimensions(spark, source, wh, dims)
+    load_facts(spark, source, wh, dims, star)
 
 
 ARTICLE_INPUT = ["doc_id", "title", "year", "universities", "type", "publisher", "doi", "authors", "access", "abstract"]

@@ -45,3 +45,19 @@ def test_fact_reload_adds_nothing(spark, small_dir):
     assert w.load_facts(spark, src, wh, w.ARTICLE_DIMENSIONS, "articles") == 0
     assert w.load_dimensions(spark, src, wh, w.ARTICLE_DIMENSIONS) == 0
     assert w.read_facts(spark, wh, "articles").count() == n
+
+
+def test_facts_of_two_batches(spark):
+    # Made-up members: a copy, missing ones, a number and two loads of the second batch.
+    wh = os.path.join(spark.conf.get("spark.checkpoint.dir"), "wh-batches")
+    dims = [w.Dimension("x", "string", lambda: F.nullif(F.col("x"), F.lit(""))),
+            w.Dimension("n", "int", lambda: F.col("n"), numeric=True)]
+    schema = "doc_id string, x string, n bigint"
+    first = spark.createDataFrame([("1", "b", 10), ("2", "b", 10), ("3", "", None), ("4", None, 9)], schema)
+    second = spark.createDataFrame([("5", None, None), ("6", "b", 9), ("7", "a", 10), ("8", "a", None)], schema)
+    for batch in (first, second, second):
+        w.load_star(spark, batch, wh, dims, "test")
+    members = {(r.dimension, r.member): r.id for r in w.dimension_rows(spark, wh, dims).collect()}
+    assert members == {("x", "b"): 1, ("x", "a"): 2, ("n", "9"): 1, ("n", "10"): 2}
+    facts = sorted(tuple(r) for r in w.read_facts(spark, wh, "test").select("id_fact", "id_x", "id_n").collect())
+    assert facts == [(1, None, None), (2, None, 1), (3, 1, 2), (4, 1, 1), (5, 2, None), (6, 2, 2)]
