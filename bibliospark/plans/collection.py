@@ -140,8 +140,8 @@ def article_reasons(articles: DataFrame) -> DataFrame:
 
 def split_valid(df: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write rows without reasons to the clean table and the rest, with their
-    reasons, to the quarantine; returns the quarantine."""
-    df = df.checkpoint(eager=True)
+    reasons, to the quarantine; returns the quarantine. `df` is read twice,
+    the second time only the columns that the reasons need."""
     df.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
     bad = df.where(F.size("reasons") > 0).select("doc_id", "reasons")
     bad.write.mode("overwrite").parquet(quarantine_path)

@@ -10,7 +10,7 @@ category per task and is both cheaper and tighter than a sketch here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliospark.functions.text import int_text, is_titled, sjr_score, split_tokens
@@ -57,19 +57,11 @@ def approx_sjr_quantiles_by_quartile_job(spark: SparkSession, data_dir: str) ->
 def category_heavy_hitters(rankings: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Category tokens holding at least `share` of all category mentions.
 
-    The total is a window over the per-category counts (one row per
-    distinct category), not over the mentions."""
-    counts = (
-        rankings.select(F.explode(split_tokens("categories")).alias("category"))
-        .groupBy("category")
-        .agg(F.count(F.lit(1)).alias("n_mentions"))
-    )
-    total = F.sum("n_mentions").over(Window.partitionBy())
-    return (
-        counts.withColumn("_total", total)
-        .where(F.col("n_mentions") >= F.lit(share) * F.col("_total"))
-        .select("category", "n_mentions")
-    )
+    The number of all mentions is a subquery of one row."""
+    mentions = rankings.select(F.explode(split_tokens("categories")).alias("category"))
+    total = mentions.agg(F.count(F.lit(1))).scalar()
+    counts = mentions.groupBy("category").agg(F.count(F.lit(1)).alias("n_mentions"))
+    return counts.where(F.col("n_mentions") >= F.lit(share) * total)
 
 
 def approx_category_heavy_hitters_job(spark: SparkSession, data_dir: str) -> DataFrame:

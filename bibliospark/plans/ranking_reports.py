@@ -204,12 +204,14 @@ GROUP BY 1 ORDER BY year NULLS FIRST
 """
 
 
+def _titled_categories(rankings: DataFrame) -> DataFrame:
+    return category_tokens(rankings.where(is_titled("title")), int_text("year", signed=False).alias("year"))
+
+
 def category_year_counts(rankings: DataFrame) -> DataFrame:
     """Titled records per (category token, year), NULL year kept."""
     return (
-        category_tokens(
-            rankings.where(is_titled("title")), int_text("year", signed=False).alias("year")
-        )
+        _titled_categories(rankings)
         .groupBy("category", "year")
         .agg(F.count(F.lit(1)).alias("n_articles"))
         .orderBy(F.col("year").asc_nulls_first(), "category")
@@ -230,13 +232,13 @@ GROUP BY category, year ORDER BY year NULLS FIRST, category
 
 def category_year_pivot(rankings: DataFrame, categories=None) -> DataFrame:
     """The stacked-bar matrix: a row per year, a column per category, cells
-    from category_year_counts; absent cells are NULL. Without a category list
-    Spark first finds the distinct categories (capped by
-    spark.sql.pivotMaxValues); pass the list to skip that job."""
-    counts = category_year_counts(rankings)
-    grouped = counts.groupBy("year")
-    pivoted = grouped.pivot("category", categories) if categories else grouped.pivot("category")
-    return pivoted.agg(F.first("n_articles")).orderBy(F.col("year").asc_nulls_first())
+    as in category_year_counts; absent cells are NULL. Without a category list
+    a job first finds all categories; pass the list to skip it."""
+    tokens = _titled_categories(rankings)
+    if categories is None:
+        categories = [r.category for r in tokens.select("category").distinct().orderBy("category").collect()]
+    counts = tokens.groupBy("year", "category").agg(F.count(F.lit(1)).alias("n_articles"))
+    return counts.groupBy("year").pivot("category", categories).agg(F.sum("n_articles")).orderBy(F.col("year").asc_nulls_first())
 
 
 def category_year_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,10 +85,9 @@ def overflows(articles: DataFrame):
 
 def export_articles_csv(articles: DataFrame, path: str, rejects_path: str) -> None:
     """Write the flat CSV, and the doc_ids of rows that do not fit to a
-    JSON-lines reject output. The input is read once for both."""
-    staged = articles.withColumn("_over", overflows(articles)).checkpoint(eager=True)
-    write_csv(flat_articles(staged.where(~F.col("_over"))), path)
-    staged.where(F.col("_over")).select("doc_id").write.mode("overwrite").json(rejects_path)
+    JSON-lines reject output, for which only ids and locations are read again."""
+    write_csv(flat_articles(articles.where(~overflows(articles))), path)
+    articles.where(overflows(articles)).select("doc_id").write.mode("overwrite").json(rejects_path)
 
 
 def read_flat_article_csv(spark: SparkSession, path: str) -> DataFrame:
