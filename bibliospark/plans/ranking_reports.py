@@ -181,11 +181,13 @@ GROUP BY category ORDER BY n_articles DESC, category
 """
 
 
-def category_trend(rankings: DataFrame, text: str = DEFAULT_TREND_CATEGORY) -> DataFrame:
+def category_trend(rankings: DataFrame, text: str = DEFAULT_TREND_CATEGORY, exact: bool = False) -> DataFrame:
     """Titled records per year whose category text contains `text` as a
-    substring; a record counts once and an unreadable year is its own group."""
+    substring or, if `exact`, as one whole category; a record counts once and
+    an unreadable year is its own group."""
+    named = F.array_contains(split_tokens("categories"), text) if exact else F.col("categories").contains(text)
     return (
-        rankings.where(is_titled("title") & F.col("categories").contains(text))
+        rankings.where(is_titled("title") & named)
         .select(int_text("year", signed=False).alias("year"))
         .groupBy("year")
         .agg(F.count(F.lit(1)).alias("n_articles"))
