@@ -12,6 +12,12 @@ a smaller id. The work goes in three steps:
    stretch begins or ends. Their bytes are brought together by mark, and a
    suffix array finds the equal strings in them.
 3. Each document drops the bytes that either step found.
+
+A line that many documents have stands between other neighbours in each, so
+the different passages of its marks grow in number with the table. Such common
+marks are known beforehand from a sample. Their passages are divided further,
+in step 1 by the hash of the passage and in step 2 by each string of LENGTH
+bytes, so equal ones still meet.
 """
 
 from __future__ import annotations
@@ -21,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +40,10 @@ LENGTH = 50
 GRAM = 16
 #: Text bytes whose passages one task compares.
 BUCKET_BYTES = 8 << 20
-#: Bytes in a suffix array, if no single mark has more.
+#: Bytes in a suffix array, if no single mark has more. A mark with over 8 times as many is common.
 ARRAY_BYTES = 1 << 16
+#: Bytes of a common mark to expect in the sample at least.
+SAMPLE_BYTES = 1 << 13
 
 
 def passages(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -90,9 +99,32 @@ def _first_of(doc: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     return least
 
 
-def _marked(docs: DataFrame, buckets: int) -> DataFrame:
-    """The passages by bucket of their marks. Of those that an earlier document
-    of the same block of texts has as a whole, only row and number are sent on."""
+def _common_marks(docs: DataFrame, size: int) -> np.ndarray:
+    """The marks whose passages are too many bytes to be compared at once, by a
+    sample of the `size` bytes of text."""
+    most = 8 * ARRAY_BYTES
+    if size * LENGTH <= most:  # a byte is in fewer than LENGTH passages
+        return np.zeros(0, np.uint64)
+    share = min(1.0, SAMPLE_BYTES / most)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                start, end, _, mark = passages(block)
+                marks, at = np.unique(mark, return_inverse=True)
+                yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(np.bincount(
+                    at, end - start, len(marks)).astype(np.int64))], ["mark", "bytes"])
+
+    some = docs.select("text") if share == 1 else docs.select("text").sample(share, 0)
+    found = some.mapInArrow(measure, "mark bigint, bytes bigint").groupBy("mark").agg(F.sum("bytes").alias("bytes"))
+    # half of what is expected, as a sample may have less
+    return np.sort(np.array([r.mark for r in found.where(F.col("bytes") > share * most / 2).select("mark").collect()], np.int64).view(np.uint64))
+
+
+def _marked(docs: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
+    """The passages by bucket of their marks, or of their own hashes if the mark
+    is common. Of those that an earlier document of the same block of texts has
+    as a whole, only row and number are sent on, by bucket of the row."""
     names = ["bucket", "mark", "same", "doc", "row", "number", "whole_row", "whole_number"]
 
     def mark_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +133,8 @@ def _marked(docs: DataFrame, buckets: int) -> DataFrame:
                 if not len(mark):
                     continue
                 same, doc, row, number = span_hashes(block.data, start, end), doc[text], row[text], number.astype(np.int32)
-                again, bucket = doc > _first_of(doc, same, mark), _bucket(mark, buckets).astype(np.int32)
+                again = doc > _first_of(doc, same, mark)
+                bucket = _bucket(np.where(again, row.view(np.uint64), np.where(np.isin(mark, common), same, mark)), buckets).astype(np.int32)
                 keys, new = np.unique(bucket), ~again
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys), *_lists(keys, bucket[new], *(x[new] for x in (mark.view(np.int64), same.view(np.int64), doc, row, number))),
@@ -111,9 +144,9 @@ def _marked(docs: DataFrame, buckets: int) -> DataFrame:
                            "row array<bigint>, number array<int>, whole_row array<bigint>, whole_number array<int>")
 
 
-def _compare_marks(table: pa.Table, buckets: int) -> pa.Table:
+def _compare_marks(table: pa.Table, buckets: int, common: np.ndarray) -> pa.Table:
     """The passages of a bucket that an earlier document has as a whole, and
-    those whose marks are also on other passages. Of equal passages, the latter
+    those whose marks are common or also on other passages. Of equal passages, the latter
     are only those of their first document. They go out by groups of documents."""
     mark, same, doc, row, number, whole_row, whole_number = (
         np.concatenate([x.flatten().to_numpy() for x in table[c].chunks]) for c in table.column_names[1:])
@@ -128,7 +161,7 @@ def _compare_marks(table: pa.Table, buckets: int) -> pa.Table:
     if len(mark):
         several = (np.add.reduceat(new.astype(np.int64), first) > 1) & (
             np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first))
-        part = ~again & several[np.cumsum(new_mark) - 1]
+        part = ~again & (several[np.cumsum(new_mark) - 1] | np.isin(mark.view(np.uint64), common))
     whole_row, whole_number = np.concatenate([whole_row, row[again]]), np.concatenate([whole_number, number[again]])
     groups = [(x.view(np.uint64) % np.uint64(buckets)).astype(np.int32) for x in (whole_row, row[part])]
     keys = np.unique(np.concatenate(groups))
@@ -200,8 +233,25 @@ def _may_repeat(texts: list[bytes], docs: np.ndarray) -> list[tuple[int, int, in
     return list(zip(t.tolist(), (full[chosen[first]] - starts[t]).tolist(), (full[chosen[last]] + LENGTH - starts[t]).tolist()))
 
 
+def _compare_strings(table: pa.Table) -> pa.Table:
+    """row, number, start and end of the strings of common marks that an earlier
+    document has, of which those without bytes are known to be such."""
+    known, open_ = table.filter(pc.is_null(table["bytes"])), table.filter(pc.is_valid(table["bytes"]))
+    doc = open_["doc"].to_numpy()
+    string = open_["bytes"].combine_chunks().dictionary_encode()
+    string = (string.combine_chunks() if isinstance(string, pa.ChunkedArray) else string).indices.to_numpy()
+    again = open_.filter(pa.array(doc > _first_of(doc, string), pa.bool_()))
+    return pa.concat_tables([known, again]).select(["row", "number", "start", "end"])
+
+
 def _compare_parts(table: pa.Table) -> pa.Table:
     """row, number, start and end of repeated stretches within the passages of a bucket."""
+    divided = _compare_strings(table.filter(pc.is_null(table["mark"])))
+    return pa.concat_tables([divided, _compare_passages(table.filter(pc.is_valid(table["mark"])))])
+
+
+def _compare_passages(table: pa.Table) -> pa.Table:
+    """The same for passages that are there as a whole, by their marks."""
     table = table.combine_chunks().sort_by("mark")
     mark, doc = table["mark"].to_numpy(), table["doc"].to_numpy()
     texts = table["bytes"].to_pylist()
@@ -222,7 +272,7 @@ def _compare_parts(table: pa.Table) -> pa.Table:
                 found.extend((i, at + a, at + b) for a, b in spans)
         stretches.clear()
 
-    edges = np.flatnonzero(np.concatenate([[True], mark[1:] != mark[:-1], [True]]))
+    edges = np.flatnonzero(np.concatenate([[True], mark[1:] != mark[:-1], [True]])) if len(mark) else np.zeros(1, np.int64)
     group = 0
     while group < len(edges) - 1:  # some marks at once, none divided
         a = edges[group]
@@ -243,30 +293,62 @@ def _compare_parts(table: pa.Table) -> pa.Table:
         settle()
         size, group = 0, last
     rows = np.array([i for i, _, _ in found], np.int64)
-    return pa.table([table["row"].combine_chunks().take(pa.array(rows)), table["number"].combine_chunks().take(pa.array(rows)),
+    return pa.table([table["row"].take(pa.array(rows)), table["number"].take(pa.array(rows)),
                      pa.array([a for _, a, _ in found], pa.int32()), pa.array([b for _, _, b in found], pa.int32())],
                     ["row", "number", "start", "end"])
 
 
-def _parts(docs: DataFrame, chosen: DataFrame, buckets: int) -> DataFrame:
-    """The bytes of the chosen passages of each document."""
+def _strings(block: Block, start: np.ndarray, end: np.ndarray, mark: np.ndarray, doc: np.ndarray, row: np.ndarray,
+             number: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """The strings of LENGTH bytes of passages, by bucket of their hashes. Those
+    that an earlier document of the block has are joined to stretches without
+    bytes, by bucket of the row."""
+    count = end - start - LENGTH + 1
+    passage = np.repeat(np.arange(len(start)), count)
+    at = np.arange(len(passage)) - np.repeat(np.cumsum(count) - count, count)
+    first = start[passage] + at
+    string = span_hashes(block.data, first, first + LENGTH)
+    again = doc[passage] > _first_of(doc[passage], string, mark[passage])
+    new, known = np.flatnonzero(~again), np.flatnonzero(again)
+    edges = np.flatnonzero(np.concatenate([[True], (np.diff(known) > 1) | (np.diff(passage[known]) > 0), [True]])) if len(known) else np.zeros(1, np.int64)
+    head, tail = known[edges[:-1]], known[edges[1:] - 1] if len(known) else known
+    chosen, data = np.concatenate([new, head]), block.data.tobytes()
+    of = passage[chosen]
+    bucket = _bucket(np.concatenate([string[new], row[passage[head]].view(np.uint64)]), buckets)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket.astype(np.int32)), pa.nulls(len(chosen), pa.int64()), pa.array(doc[of]), pa.array(row[of]),
+         pa.array(number[of].astype(np.int32)), pa.array(at[chosen].astype(np.int32)),
+         pa.array((at[np.concatenate([new, tail])] + LENGTH).astype(np.int32)),
+         pa.array([data[a:a + LENGTH] for a in first[new].tolist()] + [None] * len(head), pa.binary())], _PARTS)
+
+
+_PARTS = ["bucket", "mark", "doc", "row", "number", "start", "end", "bytes"]
+
+
+def _parts(docs: DataFrame, chosen: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
+    """The bytes of the chosen passages of each document, divided into strings
+    and without a mark if that is common."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = batch.column("part")
             sizes = np.diff(wanted.offsets.to_numpy())
             pairs = np.repeat(np.arange(len(wanted)), sizes) << 32 | wanted.flatten().to_numpy().astype(np.int64)
             for block, start, end, text, mark, number, doc, row in _numbered(batch):
-                at = np.flatnonzero(np.isin((text + block.first) << 32 | number, pairs))
+                wanted_here, divided = np.isin((text + block.first) << 32 | number, pairs), np.isin(mark, common)
+                at = np.flatnonzero(wanted_here & divided)
+                if len(at):
+                    yield _strings(block, start[at], end[at], mark[at], doc[text[at]], row[text[at]], number[at], buckets)
+                at = np.flatnonzero(wanted_here & ~divided)
                 data = block.data.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(_bucket(mark[at], buckets).astype(np.int32)), pa.array(mark[at].view(np.int64)),
                      pa.array(doc[text[at]]), pa.array(row[text[at]]), pa.array(number[at].astype(np.int32)),
-                     pa.array([data[a:b] for a, b in zip(start[at], end[at])], pa.binary())],
-                    ["bucket", "mark", "doc", "row", "number", "bytes"])
+                     pa.array(np.zeros(len(at), np.int32)), pa.array((end[at] - start[at]).astype(np.int32)),
+                     pa.array([data[a:b] for a, b in zip(start[at], end[at])], pa.binary())], _PARTS)
 
     own = chosen.where(F.size("part") > 0).select("row", "part")
     return docs.join(own, "row").select("doc_id", "row", "text", "part").mapInArrow(
-        cut, "bucket int, mark bigint, doc bigint, row bigint, number int, bytes binary")
+        cut, "bucket int, mark bigint, doc bigint, row bigint, number int, start int, end int, bytes binary")
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -276,12 +358,13 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "row", "text")
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = int(size // BUCKET_BYTES) + 1
-    compared = _marked(texts, buckets).groupBy("bucket").applyInArrow(
-        lambda table: _compare_marks(table, buckets), "documents int, whole_row array<bigint>, whole_number array<int>, "
+    common = _common_marks(texts, size)
+    compared = _marked(texts, buckets, common).groupBy("bucket").applyInArrow(
+        lambda table: _compare_marks(table, buckets, common), "documents int, whole_row array<bigint>, whole_number array<int>, "
         "part_row array<bigint>, part_number array<int>")
     found = staged(compared.groupBy("documents").applyInArrow(
         _by_document, "row bigint, whole array<int>, part array<int>"), "repeated_passages")
-    spans = _parts(texts, found, buckets).groupBy("bucket").applyInArrow(
+    spans = _parts(texts, found, buckets, common).groupBy("bucket").applyInArrow(
         _compare_parts, "row bigint, number int, start int, end int")
     spans = spans.groupBy("row").agg(F.collect_list(F.struct("number", "start", "end")).alias("spans"))
     repeats = staged(found.select("row", "whole").join(spans, "row", "left"), "repeats")

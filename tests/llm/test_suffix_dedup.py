@@ -70,3 +70,25 @@ def test_cut_texts_keep_whole_characters_and_columns(spark):
 def test_null_ids_stay_as_they_are(spark):
     docs = spark.createDataFrame([(None, "z" * 60), (1, "z" * 60), (None, None)], "doc_id long, text string")
     assert [r.n_removed for r in sd.repeated_text(docs).collect()] == [0, 0, 0]
+
+
+def test_a_common_line_fills_no_group(spark, monkeypatch):
+    """One invented line in all documents, between other neighbours in each."""
+    monkeypatch.setattr(sd, "BUCKET_BYTES", 4000)
+    monkeypatch.setattr(sd, "ARRAY_BYTES", 300)
+    r = random.Random(3)
+    some = lambda: "".join(r.choice("abcdefgh ") for _ in range(60))
+    line = "this made-up line stands in every one of the documents of the table, in all"
+    rows = [(i, some() + line + some()) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8).persist()
+    sent, compare = spark.sparkContext.accumulator(0), sd._compare_parts
+    largest = 8 * sd.ARRAY_BYTES
+
+    def watched(table):
+        sizes = table.group_by("mark").aggregate([("doc", "count")]).to_pylist() if table.num_rows else []
+        sent.add(sum(s["mark"] is not None and s["doc_count"] * sd.LENGTH > largest for s in sizes))
+        return compare(table)
+
+    monkeypatch.setattr(sd, "_compare_parts", watched)
+    assert sorted(map(tuple, sd.repeated_text(docs).collect())) == by_hand(rows)
+    assert sent.value == 0
