@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from bibliospark.llm.staging import staged
 from bibliospark.llm.suffix_array import suffix_array
-from bibliospark.llm.text_arrays import Block, blocks, byte_gram_hashes, span_hashes
+from bibliospark.llm.text_arrays import NOT_SPACE, Block, blocks, byte_gram_hashes, span_hashes
 from bibliospark.sources.tables import read_table
 
 LENGTH = 50
@@ -410,9 +410,32 @@ def repeated_text(docs: DataFrame) -> DataFrame:
         measure, f"doc_id {doc_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
 
-def cut_repeated_text(docs: DataFrame) -> DataFrame:
+def _long_runs(data: np.ndarray, gone: np.ndarray, words: int) -> np.ndarray:
+    """`gone` without runs of at most `words` whole words, the others cut back
+    to whole words. Words stand between ASCII white space; Chinese characters
+    and kana are words of their own."""
+    lead = np.flatnonzero((data & 0xC0) != 0x80)
+    wide = np.repeat((data[lead] >= 0xE3) & (data[lead] <= 0xE9), np.diff(np.append(lead, len(data))))
+    space = NOT_SPACE[data] == 0
+    begins = np.zeros(len(data) + 1, bool)
+    begins[lead] = ~space[lead] & ((lead == 0) | space[lead - 1] | wide[lead] | wide[lead - 1])
+    word = np.flatnonzero(begins)
+    change = np.flatnonzero(np.diff(np.concatenate([[0], gone.astype(np.int8), [0]])))
+    left = np.zeros(len(data), bool)
+    for start, end in zip(change[::2], change[1::2]):
+        first, last = np.searchsorted(word, [start, end])
+        if end < len(data) and not space[end] and not begins[end]:  # within a word
+            last -= 1
+            end = word[last]
+        if last - first > words:
+            left[word[first]:end] = True
+    return left
+
+
+def cut_repeated_text(docs: DataFrame, words: int | None = None) -> DataFrame:
     """The documents, with all their columns, without repeated text. A
-    character goes only if all its bytes are repeated."""
+    character goes only if all its bytes are repeated. If `words` is given,
+    only whole words go, and only more than so many in a row."""
     names = docs.columns
     found = find_repeats(docs.select("doc_id", "text", F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(names)]).alias("all")))
 
@@ -423,6 +446,7 @@ def cut_repeated_text(docs: DataFrame) -> DataFrame:
                 if gone.any():
                     lead = np.flatnonzero((data & 0xC0) != 0x80)
                     gone = np.repeat(np.logical_and.reduceat(gone, lead), np.diff(np.append(lead, len(data))))
+                    gone = gone if words is None else _long_runs(data, gone, words)
                 texts.append(data[~gone].tobytes().decode() if text.is_valid else None)
             columns = list(batch.column("all").flatten())
             columns[names.index("text")] = pa.array(texts, columns[names.index("text")].type)

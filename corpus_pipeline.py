@@ -12,6 +12,9 @@ from bibliospark.llm import decontamination, minhash_dedup, packing, quality, su
 from bibliospark.llm.staging import staged
 from bibliospark.sources.tables import read_table
 
+#: Repeats of up to so many words are phrases that documents share by chance or usage, and stay.
+PHRASE_WORDS = 50
+
 
 def _measured(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """Bring n_chars up to date where texts were cut."""
@@ -33,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has too."""
-    return _measured(suffix_dedup.cut_repeated_text(docs), docs)
+    """Cut long passages that an earlier document has too."""
+    return _measured(suffix_dedup.cut_repeated_text(docs, PHRASE_WORDS), docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

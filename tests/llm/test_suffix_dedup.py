@@ -3,6 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bibliospark.llm import suffix_dedup as sd
 from bibliospark.llm.suffix_array import suffix_array
 
@@ -92,3 +93,13 @@ def test_a_common_line_fills_no_group(spark, monkeypatch):
     monkeypatch.setattr(sd, "_compare_parts", watched)
     assert sorted(map(tuple, sd.repeated_text(docs).collect())) == by_hand(rows)
     assert sent.value == 0
+
+
+def test_only_long_passages_go_and_only_whole_words(spark):
+    """Invented texts that share a phrase of 12 words and a passage of 60, after equal ends of words."""
+    phrase, passage = (" ".join(f"{c}{i}word" for i in range(n)) for c, n in (("p", 12), ("q", 60)))
+    rows = [(1, f"one xxend {phrase} other {passage} lastly"), (2, f"two yyend {phrase} more zzother {passage} lasting so"),
+            (3, "漢字" * 10 + "".join(map(chr, range(0x4E00, 0x4E50)))), (4, "".join(map(chr, range(0x4E00, 0x4E50))) + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_text(spark, docs, "").collect()}
+    assert left == {1: rows[0][1], 2: f"two yyend {phrase} more zzother lasting so", 3: rows[2][1], 4: " end"}
