@@ -61,14 +61,14 @@ def shingle_sets(texts: pa.Array, shingle: int) -> Iterator[tuple[np.ndarray, np
 
 
 def signatures(docs: DataFrame, shingle: int) -> DataFrame:
-    """doc_id, n_shingles, same_a and same_b (equal for equal sets) and
+    """doc_id, row, n_shingles, same_a and same_b (equal for equal sets) and
     signature of every document; the last three are null for an empty set."""
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "n_shingles", "same_a", "same_b", "signature"]
+    names = ["doc_id", "row", "n_shingles", "same_a", "same_b", "signature"]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row = 0
+            at_row = 0
             for hashes, counts in shingle_sets(batch.column("text"), shingle):
                 full = counts > 0
                 starts = (np.cumsum(counts) - counts)[full]
@@ -79,12 +79,12 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
                 at = pa.array(np.where(full, np.cumsum(full) - 1, 0), mask=~full)
                 lists = pa.FixedSizeListArray.from_arrays((least >> np.uint64(32)).T.ravel().astype(np.uint32).view(np.int32), SIGNATURE)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, len(counts)), pa.array(counts.astype(np.int64)),
+                    [*(batch.column(c).slice(at_row, len(counts)) for c in names[:2]), pa.array(counts.astype(np.int64)),
                      *(pa.array(c.view(np.int64)).take(at) for c in columns), lists.cast(pa.list_(pa.int32())).take(at)], names)
-                row += len(counts)
+                at_row += len(counts)
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id {doc_type}, n_shingles bigint, same_a bigint, same_b bigint, signature array<int>")
+    return docs.select("doc_id", "row", "text").mapInArrow(
+        sign, f"doc_id {doc_type}, row bigint, n_shingles bigint, same_a bigint, same_b bigint, signature array<int>")
 
 
 def bucket_keys(classes: DataFrame) -> DataFrame:
@@ -102,16 +102,14 @@ def _sets_of(docs: DataFrame, classes: DataFrame, shingle: int) -> DataFrame:
             row = 0
             for hashes, counts in shingle_sets(batch.column("text"), shingle):
                 ends = np.concatenate([[0], np.cumsum(counts)])
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes ^ np.uint64(1)))])
-                same = (sums[ends[1:]] - sums[ends[:-1]]).view(np.int64) == batch.column("same_a").slice(row, len(counts)).to_numpy()
                 lists = pa.ListArray.from_arrays(ends.astype(np.int32), hashes.view(np.int64))
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, len(counts)), lists],
-                                                 ["id", "shingles"]).filter(pa.array(same))
+                                                 ["id", "shingles"])
                 row += len(counts)
 
-    wanted = small_side(classes.select("id", "same_a", F.col("doc_id").alias("from")))
-    return (docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("from")))
-            .select("id", "same_a", "text").mapInArrow(cut, "id bigint, shingles array<bigint>").dropDuplicates(["id"]))
+    wanted = small_side(classes.select("id", "row"))
+    return (docs.select("row", "text").join(wanted, "row")
+            .select("id", "text").mapInArrow(cut, "id bigint, shingles array<bigint>"))
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -175,7 +173,7 @@ def _link_classes(docs: DataFrame, classes: DataFrame, shingle: int, percent: in
         F.max(F.struct("typical", "id")).alias("centre")).select("key", "centre.id").toDF("key", "centre"), "centres")
     groups = members.join(centres, "key").groupBy("id").agg(F.mode("centre", True).alias("group"))
 
-    own = classes.join(groups, "id").select("id", "doc_id", "same_a", "n_shingles", "group")
+    own = classes.join(groups, "id").select("id", "row", "n_shingles", "group")
     own = staged(own, "bucket_classes")
     parts = staged(own.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts")), "group_sizes")
     placed = staged(own.join(parts, "group").select(
@@ -203,35 +201,48 @@ def _link_classes(docs: DataFrame, classes: DataFrame, shingle: int, percent: in
     return connected_components(links.unionByName(more), "id", "root").withColumnRenamed("vertex", "id")
 
 
+def _labelled(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """near_duplicates() of a stored table that has a `row` of its own for each document, with that row."""
+    signed = staged(signatures(docs, shingle), "signatures")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row"))
+    classes = signed.where("n_shingles > 0").groupBy("same_a", "same_b").agg(
+        first.alias("first"), F.first("signature").alias("signature"), F.max("n_shingles").alias("n_shingles"))
+    classes = staged(classes.select("*", "first.row").withColumn("id", F.monotonically_increasing_id()), "equal_sets")
+    labels = classes.select("id", "first", "same_a", "same_b").join(
+        _link_classes(docs, classes, shingle, percent), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    labels = staged(labels, "class_labels")
+    kept = labels.groupBy("component").agg(F.min("first").alias("kept"))
+    by_class = staged(labels.join(kept, "component").select(
+        "same_a", "same_b", F.col("kept.doc_id").alias("component_id"), F.col("kept.row").alias("kept_row")), "components")
+    return signed.join(by_class, ["same_a", "same_b"], "left").select(
+        "row", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col("row") == F.col("kept_row"), F.lit(True)).alias("kept"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
     Documents are linked if their sets of `shingle`-word shingles have at least
     `percent` of their union in common. component_id is the smallest doc_id
-    that links lead to, kept marks the document of that id. Words are what
+    that links lead to, kept marks one document of that id. Words are what
     stands between ASCII white space, whatever the case of A-Z; a text with
     fewer words than a shingle is one shingle. Texts that are null or have no
-    words link with nothing. Rows with equal doc_id are documents of their
-    own, but are kept or not together.
+    words link with nothing. Rows with equal or null doc_id are documents of
+    their own; component_id is null if all linked ones have none.
     """
-    signed = staged(signatures(docs, shingle), "signatures")
-    classes = signed.where("n_shingles > 0").groupBy("same_a", "same_b").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.max("n_shingles").alias("n_shingles"))
-    classes = staged(classes.withColumn("id", F.monotonically_increasing_id()), "equal_sets")
-    labels = classes.select("id", "doc_id", "same_a", "same_b").join(
-        _link_classes(docs, classes, shingle, percent), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    labels = staged(labels, "class_labels")
-    first = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_class = staged(labels.join(first, "component").select("same_a", "same_b", "component_id"), "components")
-    component = F.coalesce("component_id", "doc_id")
-    return signed.join(by_class, ["same_a", "same_b"], "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    numbered = staged(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "numbered_texts")
+    return _labelled(numbered, shingle, percent).drop("row")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """The documents, with all their columns, without those that near_duplicates() doesn't keep."""
-    dropped = staged(near_duplicates(docs, shingle, percent).where("NOT kept").select("doc_id"), "dropped_duplicates")
-    return docs.join(small_side(dropped), "doc_id", "left_anti").select(docs.columns)
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    numbered = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered_documents")
+    labelled = _labelled(numbered.select("doc_id", "text", F.col(row).alias("row")), shingle, percent)
+    dropped = staged(labelled.where("NOT kept").select(F.col("row").alias(row)), "dropped_duplicates")
+    return numbered.join(small_side(dropped), row, "left_anti").select(docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,3 +63,11 @@ def test_dropping_keeps_one_of_each_group(spark):
     left = md.drop_near_duplicates(docs)
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {2, 4, 5, 6}
     assert md.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_with_equal_or_no_ids_are_dropped_one_by_one(spark):
+    """Invented texts: a copy shares its id with a text of its own, and copies have one id or none."""
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "its own words are these"), (3, "g h i j k l"), (3, "g h i j k l"),
+            (None, "m n o p q r"), (None, "m n o p q r"), (None, "s t u v w x"), (None, None)]
+    left = md.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, [rows[i] for i in (0, 2, 3, 5, 7, 8)]))
