@@ -241,7 +241,21 @@ def _compare_strings(table: pa.Table) -> pa.Table:
     string = open_["bytes"].combine_chunks().dictionary_encode()
     string = (string.combine_chunks() if isinstance(string, pa.ChunkedArray) else string).indices.to_numpy()
     again = open_.filter(pa.array(doc > _first_of(doc, string), pa.bool_()))
-    return pa.concat_tables([known, again]).select(["row", "number", "start", "end"])
+    return _joined(pa.concat_tables([known, again]).select(["row", "number", "start", "end"]))
+
+
+def _joined(spans: pa.Table) -> pa.Table:
+    """The same stretches of each passage, with those that overlap or touch made one."""
+    row, number, start, end = (c.to_numpy() for c in spans.columns)
+    if not len(row):
+        return spans
+    order = np.lexsort((start, number, row))
+    row, number, start, end = (x[order] for x in (row, number, start, end))
+    passage = np.cumsum(np.concatenate([[0], (row[1:] != row[:-1]) | (number[1:] != number[:-1])])) << 32
+    reach = np.maximum.accumulate(passage | end)
+    first = np.flatnonzero(np.concatenate([[True], (passage | start)[1:] > reach[:-1]]))
+    last = np.append(first[1:], len(row)) - 1
+    return pa.table([row[first], number[first], start[first], (reach - passage)[last].astype(np.int32)], spans.column_names)
 
 
 def _compare_parts(table: pa.Table) -> pa.Table:
