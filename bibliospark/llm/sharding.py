@@ -51,10 +51,12 @@ def assign_shards(rows: DataFrame, key: str, size: Column, limit: int = SHARD_BY
     shard of its own. Rows with equal keys (nulls too) stay together while
     they fit; a larger group is split by the rows' places in the table, and
     a point in the shard's name marks where those bits begin. A null size
-    counts as 0. Returns the columns key, n_bytes and shard.
+    counts as 0. Returns the columns key, n_bytes, shard and row, which holds
+    all columns of the input row, so select before what a shard needs.
     """
     place = F.monotonically_increasing_id()
-    open_rows = staged(rows.select(rows[key].alias("key"), F.coalesce(size, F.lit(0)).cast("long").alias("n_bytes"))
+    open_rows = staged(rows.select(rows[key].alias("key"), F.coalesce(size, F.lit(0)).cast("long").alias("n_bytes"),
+                                   F.struct(*[rows[c] for c in rows.columns]).alias("row"))
                        .withColumn("place", place).withColumn("prefix", F.lit("")), "shard_rows")
     done, hashed = [], F.xxhash64("key")
     while True:
@@ -66,18 +68,18 @@ def assign_shards(rows: DataFrame, key: str, size: Column, limit: int = SHARD_BY
         leaves = staged(keyed.groupBy("prefix", "leaf").agg(
             F.sum("n_bytes").alias("bytes"), F.count(F.lit(1)).alias("n_rows")), "shard_leaves")
         found = staged(keyed.join(_directory(leaves, depth, limit), ["prefix", "leaf"], "left"), "shards_found")
-        done.append(found.where("bits IS NOT NULL").select("key", "n_bytes", F.concat("prefix", "bits").alias("shard")))
+        done.append(found.where("bits IS NOT NULL").select("key", "n_bytes", "row", F.concat("prefix", "bits").alias("shard")))
         # what is left is large against the limit, which more bits of the keys divide, or shares one key
         name = F.concat("prefix", F.lpad(F.bin("leaf"), depth, "0"), F.lit("."))
-        open_rows = found.where("bits IS NULL").select("key", "n_bytes", "place", name.alias("prefix"))
+        open_rows = found.where("bits IS NULL").select("key", "n_bytes", "row", "place", name.alias("prefix"))
         hashed = F.xxhash64("key", F.lit(1)) if len(done) == 1 else F.xxhash64("key", "place", F.lit(len(done)))
-    out = done[0] if done else open_rows.select("key", "n_bytes", F.lit("").alias("shard"))
+    out = done[0] if done else open_rows.select("key", "n_bytes", "row", F.lit("").alias("shard"))
     for more in done[1:]:
         out = out.unionByName(more)
-    return out.select(F.col("key").alias(key), "n_bytes", "shard")
+    return out.select(F.col("key").alias(key), "n_bytes", "shard", "row")
 
 
 def shard_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, by its id and the bytes of its whole text."""
-    docs = read_table(spark, data_dir, "documents")
-    return assign_shards(docs, "doc_id", F.octet_length("text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.octet_length("text").alias("size"))
+    return assign_shards(docs, "doc_id", F.col("size")).drop("row")

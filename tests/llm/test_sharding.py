@@ -33,3 +33,9 @@ def test_small_and_empty_tables(spark):
     one = spark.createDataFrame([("a", 5), ("b", 6)], "k string, size long")
     assert {r.shard for r in assign_shards(one, "k", F.col("size"), 100).collect()} == {""}
     assert assign_shards(one.limit(0), "k", F.col("size"), 100).count() == 0
+
+
+def test_each_row_of_a_divided_key_has_its_shard(spark):
+    rows = [(1, 10, f"text {i}") for i in range(100)]
+    got = assign_shards(spark.createDataFrame(rows, "k long, size long, text string"), "k", F.col("size"), 300).collect()
+    assert sorted(tuple(r.row) for r in got) == sorted(rows) and len({r.shard for r in got}) > 1
