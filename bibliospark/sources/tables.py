@@ -41,16 +41,18 @@ TABLE_SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, f"{name}.parquet")
+def table_path(data_dir: str, name: str, format: str = "parquet") -> str:
+    return os.path.join(data_dir, f"{name}.{format}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table with its fixed schema; Parquet projections and
-    filters above this read are pushed into the scan by Catalyst."""
+def read_table(spark: SparkSession, data_dir: str, name: str, format: str = "parquet",
+               options: dict[str, str] | None = None) -> DataFrame:
+    """Read one stored table with its fixed schema, from files of any format
+    that Spark reads, named after it; Parquet projections and filters above
+    this read are pushed into the scan by Catalyst."""
     schema = TABLE_SCHEMAS.get(name)
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    reader = spark.read.format(format).options(**(options or {}))
+    return (reader.schema(schema) if schema else reader).load(table_path(data_dir, name, format))
 
 
 def shared_dir(spark: SparkSession) -> str:
