@@ -10,8 +10,8 @@ be, made of the other numbers of the chunk, therefore finds every such pair.
 Links are confirmed on the documents' whole sets of shingles, which are brought
 together in blocks, not pair by pair. Large groups of copies fill many blocks.
 These are first compared with the block of the group's most typical document,
-to which most copies are similar, and then only with blocks that have documents
-not yet connected with theirs.
+to which most copies are similar. After that, only documents that share a key
+with one not yet connected with them are brought together again.
 """
 
 from __future__ import annotations
@@ -30,10 +30,12 @@ from bibliospark.sources.tables import read_table
 
 SIGNATURE = 32
 CHUNK = 4
-#: Shingles in a block of sets, unless one set has more.
-BLOCK_SHINGLES = 100_000
-#: Pairs of blocks that a task has in memory at once.
-BLOCK_PAIRS = 32
+#: Shingles in a block of sets, unless one set has more; each set counts as SET_SHINGLES more,
+#: so that blocks of short texts don't have too many sets.
+BLOCK_SHINGLES = 400_000
+SET_SHINGLES = 200
+#: Two hashes that tell a document's row from those with another id or text.
+MARKS = {"mark_a": ("doc_id", "text"), "mark_b": ("text", "doc_id")}
 
 _SEEDS = mixed(np.arange(1, SIGNATURE + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -60,11 +62,15 @@ def shingle_sets(texts: pa.Array, shingle: int) -> Iterator[tuple[np.ndarray, np
         yield hashes[new], np.bincount(text[new], minlength=n)
 
 
+def _marked(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text", *[F.xxhash64(*columns).alias(mark) for mark, columns in MARKS.items()])
+
+
 def signatures(docs: DataFrame, shingle: int) -> DataFrame:
-    """doc_id, row, n_shingles, same_a and same_b (equal for equal sets) and
+    """doc_id, MARKS, n_shingles, same_a and same_b (equal for equal sets) and
     signature of every document; the last three are null for an empty set."""
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "row", "n_shingles", "same_a", "same_b", "signature"]
+    names = ["doc_id", *MARKS, "n_shingles", "same_a", "same_b", "signature"]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,12 +85,12 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
                 at = pa.array(np.where(full, np.cumsum(full) - 1, 0), mask=~full)
                 lists = pa.FixedSizeListArray.from_arrays((least >> np.uint64(32)).T.ravel().astype(np.uint32).view(np.int32), SIGNATURE)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(at_row, len(counts)) for c in names[:2]), pa.array(counts.astype(np.int64)),
+                    [*(batch.column(c).slice(at_row, len(counts)) for c in names[:3]), pa.array(counts.astype(np.int64)),
                      *(pa.array(c.view(np.int64)).take(at) for c in columns), lists.cast(pa.list_(pa.int32())).take(at)], names)
                 at_row += len(counts)
 
-    return docs.select("doc_id", "row", "text").mapInArrow(
-        sign, f"doc_id {doc_type}, row bigint, n_shingles bigint, same_a bigint, same_b bigint, signature array<int>")
+    return _marked(docs).mapInArrow(
+        sign, f"doc_id {doc_type}, mark_a bigint, mark_b bigint, n_shingles bigint, same_a bigint, same_b bigint, signature array<int>")
 
 
 def bucket_keys(classes: DataFrame) -> DataFrame:
@@ -95,44 +101,53 @@ def bucket_keys(classes: DataFrame) -> DataFrame:
     return classes.select("id", F.explode(F.array(*keys)).alias("key"))
 
 
-def _sets_of(docs: DataFrame, classes: DataFrame, shingle: int) -> DataFrame:
-    """id and shingles of each class, from the whole text of one of its documents."""
+def _sets_of(docs: DataFrame, placed: DataFrame, shingle: int) -> DataFrame:
+    """id, block and shingles of each class, from the whole text of one of its documents."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
             for hashes, counts in shingle_sets(batch.column("text"), shingle):
                 ends = np.concatenate([[0], np.cumsum(counts)])
                 lists = pa.ListArray.from_arrays(ends.astype(np.int32), hashes.view(np.int64))
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, len(counts)), lists],
-                                                 ["id", "shingles"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(row, len(counts)) for c in ("id", "block")), lists],
+                                                 ["id", "block", "shingles"])
                 row += len(counts)
 
-    wanted = small_side(classes.select("id", "row"))
-    return (docs.select("row", "text").join(wanted, "row")
-            .select("id", "text").mapInArrow(cut, "id bigint, shingles array<bigint>"))
+    texts = _marked(docs).join(small_side(placed.select(*MARKS, "id", "block")), [*MARKS]).select("id", "block", "text")
+    sets = staged(texts.mapInArrow(cut, "id bigint, block bigint, shingles array<bigint>"), "shingle_sets")
+    # rows with one id and one text have the same marks
+    return sets if sets.count() == placed.count() else staged(sets.dropDuplicates(["id"]), "distinct_sets")
+
+
+def _picked(rows: np.ndarray, shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The shingles of some rows, the place of each one's row among these, and how many each row has."""
+    inside = np.repeat(rows, sizes)
+    return shingles[inside], np.repeat(np.arange(rows.sum()), sizes[rows]), sizes[rows]
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(id, root) for the documents of pairs (x, y) of blocks that have links
-    there, where linked ones lead to one root."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                ids, blocks_ = [], []
-                for name in ("sx", "sy"):
-                    side = batch.column(name).slice(i, 1).flatten()
-                    sizes = np.diff(side.field("shingles").offsets.to_numpy())
-                    ids.append(side.field("id").to_numpy())
-                    blocks_.append((side.field("shingles").flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes), sizes))
-                both = _shared(*blocks_)
-                linked = 100 * both >= percent * (blocks_[0][2][:, None] + blocks_[1][2] - both)
-                root = linked_roots(*ids, linked)
-                ids = np.concatenate(ids)
-                own = ids != root
-                yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(root[own])], ["id", "root"])
-
-    x, y = (sets.select(F.col("block").alias(n), F.col("sets").alias(f"s{n}")) for n in "xy")
-    return pairs.join(x, "x").join(y, "y").select("sx", "sy").mapInArrow(compare, "id bigint, root bigint")
+    """(id, root) for the sets (id, block, component, shingles) of pairs (x, y)
+    of blocks that have links there, where linked ones lead to one root. Sets
+    of one component aren't compared if it is the most common one."""
+    def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        block, ids, component = (rows[c].to_numpy() for c in ("block", "id", "component"))
+        lists = rows["shingles"].combine_chunks()
+        shingles, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+        x, y = (block == k.as_py() for k in key)
+        labels, times = np.unique(component, return_counts=True)
+        common = component == labels[times.argmax()]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for a, b in ((x & ~common, y), (x & common, y & ~common))[:1 if (x == y).all() else 2]:
+            if a.any() and b.any():
+                left, right = (_picked(side, shingles, sizes) for side in (a, b))
+                both = _shared(left, right)
+                root = linked_roots(ids[a], ids[b], 100 * both >= percent * (left[2][:, None] + right[2] - both))
+                own = np.concatenate([ids[a], ids[b]])
+                found.append((own[own != root], root[own != root]))
+        return pa.table([np.concatenate(c) for c in zip(*found)], ["id", "root"])
+
+    sent = pairs.select("x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
+    return sets.join(small_side(staged(sent, "sent_blocks")), "block").groupBy("x", "y").applyInArrow(compare, "id bigint, root bigint")
 
 
 def linked_roots(x: np.ndarray, y: np.ndarray, linked: np.ndarray) -> np.ndarray:
@@ -173,41 +188,44 @@ def _link_classes(docs: DataFrame, classes: DataFrame, shingle: int, percent: in
         F.max(F.struct("typical", "id")).alias("centre")).select("key", "centre.id").toDF("key", "centre"), "centres")
     groups = members.join(centres, "key").groupBy("id").agg(F.mode("centre", True).alias("group"))
 
-    own = classes.join(groups, "id").select("id", "row", "n_shingles", "group")
-    own = staged(own, "bucket_classes")
-    parts = staged(own.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts")), "group_sizes")
+    own = staged(classes.join(groups, "id").select("id", *MARKS, "n_shingles", "group"), "bucket_classes")
+    parts = staged(own.groupBy("group").agg(
+        F.ceil(F.sum(F.col("n_shingles") + SET_SHINGLES) / BLOCK_SHINGLES).alias("parts")), "group_sizes")
     placed = staged(own.join(parts, "group").select(
-        "id", "group", F.xxhash64("group", F.pmod(F.xxhash64("id"), "parts")).alias("block")), "set_blocks")
-    sets = staged(_sets_of(docs, own, shingle).join(placed, "id").groupBy("block").agg(
-        F.collect_list(F.struct("id", "shingles")).alias("sets")), "blocks")  # about BLOCK_SHINGLES
+        "id", *MARKS, "group", F.xxhash64("group", F.pmod(F.xxhash64("id"), "parts")).alias("block")), "set_blocks")
+    sets = _sets_of(docs, placed, shingle)
 
     home = placed.select(F.col("id").alias("group"), F.col("block").alias("home"))
-    first = placed.join(home, "group").select(
-        F.least("block", "home").alias("x"), F.greatest("block", "home").alias("y")).distinct()
-    first = staged(first, "first_blocks")
-    links = staged(_compared(first, sets, percent), "first_links", BLOCK_PAIRS)
+    first = staged(placed.join(home, "group").select(
+        F.least("block", "home").alias("x"), F.greatest("block", "home").alias("y")).distinct(), "first_blocks")
+    links = staged(_compared(first, sets.withColumn("component", F.col("id")), percent), "first_links")
     components = connected_components(links, "id", "root").withColumnRenamed("vertex", "id")
 
-    # now all blocks that share a bucket and have documents that are still apart
-    component = F.coalesce("component", "id")
-    here = members.select("id", "key").join(staged(placed.join(components, "id", "left").select(
-        "id", "block", component.alias("component")), "labelled_classes"), "id")
-    here = staged(here.groupBy("key", "block").agg(F.min("component").alias("low"), F.max("component").alias("high")), "bucket_blocks")
-    x, y = here.alias("x"), here.alias("y")
+    # now the documents that share a bucket with one that is still apart from them
+    labelled = staged(placed.join(components, "id", "left").select(
+        "id", "block", F.coalesce("component", "id").alias("component")), "labelled_classes")
+    extent = [F.min("component").alias("low"), F.max("component").alias("high")]
+    here = members.select("id", "key").join(labelled, "id")
+    mixed_keys = staged(here.groupBy("key").agg(*extent).where("low < high").select("key"), "mixed_buckets")
+    apart = staged(here.join(small_side(mixed_keys), "key"), "mixed_members")
+    in_blocks = staged(apart.groupBy("key", "block").agg(*extent), "bucket_blocks")
+    x, y = in_blocks.alias("x"), in_blocks.alias("y")
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.block") <= F.col("y.block"))
                   & (F.least("x.low", "y.low") < F.greatest("x.high", "y.high")))
     rest = rest.select(F.col("x.block").alias("x"), F.col("y.block").alias("y")).distinct().join(first, ["x", "y"], "left_anti")
-    more = staged(_compared(rest, sets, percent), "more_links", BLOCK_PAIRS)
+    wanted = staged(apart.select("id", "component").distinct(), "documents_apart")
+    more = staged(_compared(rest, sets.join(small_side(wanted), "id"), percent), "more_links")
     return connected_components(links.unionByName(more), "id", "root").withColumnRenamed("vertex", "id")
 
 
 def _labelled(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """near_duplicates() of a stored table that has a `row` of its own for each document, with that row."""
-    signed = staged(signatures(docs, shingle), "signatures")
-    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row"))
+    """near_duplicates() with the MARKS of each row."""
+    signed = staged(signatures(docs, shingle).withColumn("row", F.monotonically_increasing_id()), "signatures")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", *MARKS))
     classes = signed.where("n_shingles > 0").groupBy("same_a", "same_b").agg(
         first.alias("first"), F.first("signature").alias("signature"), F.max("n_shingles").alias("n_shingles"))
-    classes = staged(classes.select("*", "first.row").withColumn("id", F.monotonically_increasing_id()), "equal_sets")
+    marks = [F.col(f"first.{mark}") for mark in MARKS]
+    classes = staged(classes.select("*", *marks).withColumn("id", F.monotonically_increasing_id()), "equal_sets")
     labels = classes.select("id", "first", "same_a", "same_b").join(
         _link_classes(docs, classes, shingle, percent), "id", "left").withColumn("component", F.coalesce("component", "id"))
     labels = staged(labels, "class_labels")
@@ -215,7 +233,7 @@ def _labelled(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     by_class = staged(labels.join(kept, "component").select(
         "same_a", "same_b", F.col("kept.doc_id").alias("component_id"), F.col("kept.row").alias("kept_row")), "components")
     return signed.join(by_class, ["same_a", "same_b"], "left").select(
-        "row", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        *MARKS, "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce(F.col("row") == F.col("kept_row"), F.lit(True)).alias("kept"))
 
 
@@ -228,21 +246,29 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     stands between ASCII white space, whatever the case of A-Z; a text with
     fewer words than a shingle is one shingle. Texts that are null or have no
     words link with nothing. Rows with equal or null doc_id are documents of
-    their own; component_id is null if all linked ones have none.
+    their own; component_id is null if all linked ones have none. `docs` is
+    read twice, so store it first if it takes long to compute.
     """
-    numbered = staged(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "numbered_texts")
-    return _labelled(numbered, shingle, percent).drop("row")
+    return _labelled(docs, shingle, percent).drop(*MARKS)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, with all their columns, without those that near_duplicates() doesn't keep."""
-    row = "row"
-    while row in docs.columns:
-        row += "_"
-    numbered = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered_documents")
-    labelled = _labelled(numbered.select("doc_id", "text", F.col(row).alias("row")), shingle, percent)
-    dropped = staged(labelled.where("NOT kept").select(F.col("row").alias(row)), "dropped_duplicates")
-    return numbered.join(small_side(dropped), row, "left_anti").select(docs.columns)
+    """The documents, with all their columns, without those that
+    near_duplicates() doesn't keep. `docs` is read several times."""
+    names = {}
+    for mark in MARKS:
+        names[mark] = mark
+        while names[mark] in docs.columns:
+            names[mark] += "_"
+    counted = _labelled(docs, shingle, percent).groupBy(*MARKS).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("kept").alias("kept"))
+    dropped = staged(counted.where("n > kept").withColumnsRenamed(names), "dropped_duplicates")
+    marked = docs.withColumns({names[mark]: F.xxhash64(*columns) for mark, columns in MARKS.items()})
+    left = marked.join(small_side(dropped), [*names.values()], "left_anti")
+    one_stays = dropped.where("kept > 0").drop("n", "kept")  # of rows with the same id and text
+    if not one_stays.isEmpty():
+        left = left.unionByName(marked.join(small_side(one_stays), [*names.values()], "left_semi").dropDuplicates([*names.values()]))
+    return left.select(docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,9 @@ def made_up_rows():
     return list(enumerate(rows))
 
 
-@pytest.mark.parametrize("k,percent", [(3, 85), (5, 80)])
-def test_components_match_all_pairs(spark, k, percent):
+@pytest.mark.parametrize("k,percent,block", [(3, 85, md.BLOCK_SHINGLES), (5, 80, 1500)])
+def test_components_match_all_pairs(spark, monkeypatch, k, percent, block):
+    monkeypatch.setattr(md, "BLOCK_SHINGLES", block)  # the second one divides groups of copies among blocks
     rows = made_up_rows()
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, id int")
     got = md.near_duplicates(docs, k, percent).collect()
@@ -57,6 +58,26 @@ def test_components_match_all_pairs(spark, k, percent):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_large_group_of_copies_that_are_unlike_its_centre(spark, monkeypatch):
+    """Invented texts: all share most of their words with one text, few are similar to it, some only to each other."""
+    monkeypatch.setattr(md, "BLOCK_SHINGLES", 3000)
+    r = random.Random(4)
+    base, rows = [f"w{i}" for i in range(120)], []
+    for i in range(40):
+        copy = base[:]
+        for j in r.sample(range(120), r.choice([1, 6, 8, 10])):
+            copy[j] = f"x{r.random()}"
+        rows.append(" ".join(copy))
+        if i % 4 == 0:
+            copy[r.randrange(120)] = "y"
+            rows.append(" ".join(copy))
+    rows = list(enumerate(rows))
+    got = md.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 3, 85).collect()
+    want = by_hand(rows, 3, 85)
+    assert 3 < len({x[2] for x in want}) < len(rows)
+    assert sorted((x.doc_id, x.n_shingles, x.component_id) for x in got) == want
+
+
 def test_dropping_keeps_one_of_each_group(spark):
     docs = spark.createDataFrame([("x", 3, "a b c d e f"), ("y", 2, "A b c d e  f"), ("z", 4, None), ("z", 5, None), ("q", 6, "else")],
                                  "key string, doc_id long, text string")
