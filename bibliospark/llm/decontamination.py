@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliospark.llm.fm_index import FMIndex
-from bibliospark.llm.staging import staged
+from bibliospark.llm.staging import frees_memory, staged
 from bibliospark.llm.text_arrays import ALNUM, Block, Words, blocks, words
 from bibliospark.sources.tables import read_table
 
 #: Words in a row that an item and a document must share.
 WINDOW = 10
-#: Items are searched for in groups of about this many bytes, one after another.
-ITEM_BYTES = 32 << 20
+#: Items are searched for in groups of about this many bytes, one after another. Their windows
+#: take about 100 times as much memory on the driver and 12 times in each task.
+ITEM_BYTES = 2 << 20
 #: Stands where a passage was cut, so that the words around it don't read on as one.
 CUT = " … "
 
@@ -119,14 +120,18 @@ def _search(docs: DataFrame, items: DataFrame, window: int, column: str | None)
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     groups = size // ITEM_BYTES + 1
-    names, at = docs.columns, docs.columns.index("text")
-    out = docs.withColumn(column or "_found", F.lit(None).cast(FOUND_SCHEMA))
+    docs = docs.drop(column) if column else docs
+    names, at, found_name = docs.columns, docs.columns.index("text"), column or "found"
+    while found_name in names:
+        found_name += "_"
+    out = docs.withColumn(found_name, F.lit(None).cast(FOUND_SCHEMA))
     for group in range(groups):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(groups)) == group).toArrow()
         texts = pa.concat_arrays([c.cast(pa.large_string()) for c in own["text"].chunks] or [pa.array([], pa.large_string())])
         windows = item_windows(own["item_id"].to_pylist(), texts, window)
         cut = column is None and group == groups - 1
 
+        @frees_memory
         def search(batches: Iterator[pa.RecordBatch], windows: Windows = windows, cut: bool = cut) -> Iterator[pa.RecordBatch]:
             nothing = {"spans": [], "item_ids": []}
             for batch in batches:
@@ -137,7 +142,7 @@ def _search(docs: DataFrame, items: DataFrame, window: int, column: str | None)
                         x or nothing for x in known.to_pylist()])
                 columns = batch.columns[:-1]
                 if not cut:
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array(found, _FOUND)], [*names, column or "_found"])
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(found, _FOUND)], [*names, found_name])
                     continue
                 texts = columns[at].to_pylist()
                 for row, f in enumerate(found):
@@ -153,7 +158,8 @@ def _search(docs: DataFrame, items: DataFrame, window: int, column: str | None)
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, column: str = "found") -> DataFrame:
     """Add `column` to `docs`: n_words, n_hit (words in any occurrence of a
     window), item_ids (of these windows, as sorted strings) and spans, the
-    bytes of the text that the hit words take up, merged.
+    bytes of the text that the hit words take up, merged. It replaces a column
+    of that name.
 
     Words are runs of letters and digits, whatever the case of A-Z. Null
     texts have none; a null item_id isn't reported, but its words are hit.

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliospark.llm.staging import small_side, staged
+from bibliospark.llm.staging import frees_memory, small_side, staged
 from bibliospark.llm.text_arrays import NOT_SPACE, blocks, gram_hashes, mixed, words
 from bibliospark.operators.components import connected_components
 from bibliospark.sources.tables import read_table
@@ -72,6 +72,7 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", *MARKS, "n_shingles", "same_a", "same_b", "signature"]
 
+    @frees_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at_row = 0
@@ -103,6 +104,7 @@ def bucket_keys(classes: DataFrame) -> DataFrame:
 
 def _sets_of(docs: DataFrame, placed: DataFrame, shingle: int) -> DataFrame:
     """id, block and shingles of each class, from the whole text of one of its documents."""
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0

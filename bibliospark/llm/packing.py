@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bibliospark.llm.staging import small_side, staged
+from bibliospark.llm.staging import frees_memory, small_side, staged
 from bibliospark.sources.tables import read_table
 
 CAPACITY = 2048
@@ -36,8 +36,10 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
 #: Symbols that may follow a word; an apostrophe isn't among them, as 's and others are tokens.
 SYMBOLS = ".,;:!?%*&$#|()[]"
-#: Strings whose ids a task remembers, to encode each of them only once.
-REMEMBERED = 400_000
+#: Strings whose ids a task remembers, to encode each of them only once, and the characters that
+#: such a string has at most. Longer ones seldom come again.
+REMEMBERED = 100_000
+REMEMBERED_LENGTH = 24
 
 
 class Encoder(dict):
@@ -64,7 +66,8 @@ class Encoder(dict):
             ids += self[string[len(word):]] if len(word) < len(string) else b""
         else:
             ids = array("i", self.tokenizer.encode(string, add_special_tokens=False).ids).tobytes()
-        self[string] = ids
+        if len(string) <= REMEMBERED_LENGTH:
+            self[string] = ids
         return ids
 
     def ids(self, text: str) -> np.ndarray:
@@ -92,6 +95,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep
     schema = (f"doc_id {doc_type}, piece int, start bigint, length bigint, ids_crc32 bigint, task int, number bigint"
               + (", ids array<int>" if keep_ids else ""))
 
+    @frees_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, task, seen = shared_encoder(tokenizer), TaskContext.get().partitionId(), defaultdict(int)

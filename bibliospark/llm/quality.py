@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bibliospark.llm.staging import frees_memory
 from bibliospark.llm.text_arrays import ALNUM, LOWER, NOT_SPACE, blocks, words
 from bibliospark.sources.tables import read_table
 
@@ -132,6 +133,7 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, n_grades: int = 3,
     n = ratings.count()
     chosen = ratings.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * min(1, most / max(1, n))))
 
+    @frees_memory
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
@@ -164,6 +166,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel | None, least: float =
         return docs.select("doc_id", F.lit(None).cast("double").alias("expected_grade"),
                            F.lit(None).cast("double").alias("chance"), F.lit(True).alias("kept"))
 
+    @frees_memory
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             p = _chances(model, batch.column("text"))
@@ -181,6 +184,7 @@ def keep_good_documents(docs: DataFrame, model: OrdinalModel | None, least: floa
     if model is None:
         return docs
 
+    @frees_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(_chances(model, batch.column("text"))[:, -1] >= least))

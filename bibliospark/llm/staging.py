@@ -1,13 +1,20 @@
-"""Intermediate tables in the shared folder that spark.checkpoint.dir names."""
+"""Intermediate tables in the shared folder that spark.checkpoint.dir names,
+and the memory of the processes that make them."""
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibliospark.sources.tables import run_dir
 
 
+Batches = Iterator[pa.RecordBatch]
 _ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -26,6 +33,21 @@ def staged(df: DataFrame, name: str, rows_per_batch: int | None = None) -> DataF
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def frees_memory(work: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """For functions given to mapInArrow: when a task is done, give the memory
+    that it no longer needs back to the system. Spark keeps the process for
+    other tasks, next to the executor's own memory."""
+    @wraps(work)
+    def wrapped(batches: Batches) -> Batches:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+
+    return wrapped
+
+
 def small_side(table: DataFrame, most: int = 1_000_000) -> DataFrame:
     """A stored table of narrow rows as one side of a join: broadcast if it
     has at most `most` rows, else left to Spark, which shuffles both sides."""

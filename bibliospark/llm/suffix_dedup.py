@@ -18,6 +18,9 @@ the different passages of its marks grow in number with the table. Such common
 marks are known beforehand from a sample. Their passages are divided further,
 in step 1 by the hash of the passage and in step 2 by each string of LENGTH
 bytes, so equal ones still meet.
+
+Where texts are mostly copies, the hashes of step 1 settle most bytes, and the
+suffix array decides on the rest.
 """
 
 from __future__ import annotations
@@ -30,10 +33,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from bibliospark.llm.staging import staged
+from bibliospark.llm.staging import frees_memory, staged
 from bibliospark.llm.suffix_array import suffix_array
 from bibliospark.llm.text_arrays import NOT_SPACE, Block, blocks, byte_gram_hashes, span_hashes
+from bibliospark.operators.numbering import number_in_order
 from bibliospark.sources.tables import read_table
 
 LENGTH = 50
@@ -107,6 +112,7 @@ def _common_marks(docs: DataFrame, size: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     share = min(1.0, SAMPLE_BYTES / most)
 
+    @frees_memory
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
@@ -127,6 +133,7 @@ def _marked(docs: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
     as a whole, only row and number are sent on, by bucket of the row."""
     names = ["bucket", "mark", "same", "doc", "row", "number", "whole_row", "whole_number"]
 
+    @frees_memory
     def mark_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, start, end, text, mark, number, doc, row in _numbered(batch):
@@ -342,6 +349,7 @@ _PARTS = ["bucket", "mark", "doc", "row", "number", "start", "end", "bytes"]
 def _parts(docs: DataFrame, chosen: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
     """The bytes of the chosen passages of each document, divided into strings
     and without a mark if that is common."""
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = batch.column("part")
@@ -369,16 +377,21 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """`docs` with the columns row, whole (numbers of passages) and spans
     (number, start, end), which tell what earlier documents have too."""
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "row", "text")
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "row", "text")
+    if not isinstance(docs.schema["doc_id"].dataType, IntegralType):
+        ids = number_in_order(texts.select("doc_id").distinct(), [F.col("doc_id")], id_col="nth")
+        texts = texts.join(ids, "doc_id").select(F.col("nth").alias("doc_id"), "row", "text")
+    texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = int(size // BUCKET_BYTES) + 1
     common = _common_marks(texts, size)
-    compared = _marked(texts, buckets, common).groupBy("bucket").applyInArrow(
+    tasks = max(buckets, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))  # no task gets more as texts grow
+    compared = _marked(texts, buckets, common).repartition(tasks, "bucket").groupBy("bucket").applyInArrow(
         lambda table: _compare_marks(table, buckets, common), "documents int, whole_row array<bigint>, whole_number array<int>, "
         "part_row array<bigint>, part_number array<int>")
-    found = staged(compared.groupBy("documents").applyInArrow(
+    found = staged(compared.repartition(tasks, "documents").groupBy("documents").applyInArrow(
         _by_document, "row bigint, whole array<int>, part array<int>"), "repeated_passages")
-    spans = _parts(texts, found, buckets, common).groupBy("bucket").applyInArrow(
+    spans = _parts(texts, found, buckets, common).repartition(tasks, "bucket").groupBy("bucket").applyInArrow(
         _compare_parts, "row bigint, number int, start int, end int")
     spans = spans.groupBy("row").agg(F.collect_list(F.struct("number", "start", "end")).alias("spans"))
     repeats = staged(found.select("row", "whole").join(spans, "row", "left"), "repeats")
@@ -409,10 +422,12 @@ def repeated_text(docs: DataFrame) -> DataFrame:
     (stretches that these make up) and kept_sha256, of the bytes left.
 
     A null text is empty. Rows with a null id neither lose text nor make
-    others lose it; rows with equal ids don't make each other lose it.
+    others lose it; rows with equal ids don't make each other lose it. Ids that
+    aren't integers are numbered in their order first, which shuffles the texts.
     """
     doc_type = docs.schema["doc_id"].dataType.simpleString()
 
+    @frees_memory
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(len(data), int(gone.sum()), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()),
@@ -453,6 +468,7 @@ def cut_repeated_text(docs: DataFrame, words: int | None = None) -> DataFrame:
     names = docs.columns
     found = find_repeats(docs.select("doc_id", "text", F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(names)]).alias("all")))
 
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []

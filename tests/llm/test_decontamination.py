@@ -43,7 +43,7 @@ def test_found_words_and_items(spark, monkeypatch, item_bytes):
     some = lambda n: " ".join(r.choice(["a", "B", "cé", "d1", "E"]) for _ in range(n))
     items = [(i, some(r.randint(3, 9))) for i in range(12)] + [(100, "Zz"), (101, None), (102, "?!"), (11, some(6))]
     texts = [None, "", "zz, ZZ-zz", *(some(r.randint(0, 60)) for _ in range(60)), "x " * 3000 + items[0][1]]
-    docs = spark.createDataFrame([(i // 2, x, 1) for i, x in enumerate(texts)], "doc_id long, text string, found int").drop("found")
+    docs = spark.createDataFrame([(i // 2, x, 1) for i, x in enumerate(texts)], "doc_id long, text string, found int")
     table = spark.createDataFrame(items, "item_id long, text string")
     got = dc.find_passages(docs, table, window=4).collect()
     assert len(got) == len(texts)
@@ -57,7 +57,7 @@ def test_found_words_and_items(spark, monkeypatch, item_bytes):
 def test_cut_texts_are_clean_and_others_untouched(spark):
     item = "one two three four five six seven eight nine ten eleven"
     docs = spark.createDataFrame([("x", 1, f"Before, {item.upper()}!  After"), ("y", 2, "one two\tthree  "), ("z", 3, None),
-                                  ("x", 1, item)], "lang string, doc_id long, text string")
+                                  ("x", 1, item)], "found string, doc_id long, text string")
     table = spark.createDataFrame([(7, item)], "item_id long, text string")
     cut = dc.cut_passages(docs, table)
     assert cut.columns == docs.columns

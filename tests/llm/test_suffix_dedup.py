@@ -73,6 +73,11 @@ def test_null_ids_stay_as_they_are(spark):
     assert [r.n_removed for r in sd.repeated_text(docs).collect()] == [0, 0, 0]
 
 
+def test_ids_that_are_texts(spark):
+    docs = spark.createDataFrame([("b", "z" * 60), ("a", "z" * 70), ("10", "-"), (None, "z" * 60)], "doc_id string, text string")
+    assert sorted((str(r.doc_id), r.n_removed) for r in sd.repeated_text(docs).collect()) == [("10", 0), ("None", 0), ("a", 0), ("b", 60)]
+
+
 def test_a_common_line_fills_no_group(spark, monkeypatch):
     """One invented line in all documents, between other neighbours in each."""
     monkeypatch.setattr(sd, "BUCKET_BYTES", 4000)
