@@ -34,6 +34,8 @@ CHUNK = 4
 #: so that blocks of short texts don't have too many sets.
 BLOCK_SHINGLES = 400_000
 SET_SHINGLES = 200
+#: How often groups are joined with the group of their most typical document.
+JUMPS = 2
 #: Two hashes that tell a document's row from those with another id or text.
 MARKS = {"mark_a": ("doc_id", "text"), "mark_b": ("text", "doc_id")}
 
@@ -127,15 +129,15 @@ def _picked(rows: np.ndarray, shingles: np.ndarray, sizes: np.ndarray) -> tuple[
     return shingles[inside], np.repeat(np.arange(rows.sum()), sizes[rows]), sizes[rows]
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(id, root) for the sets (id, block, component, shingles) of pairs (x, y)
-    of blocks that have links there, where linked ones lead to one root. Sets
-    of one component aren't compared if it is the most common one."""
+def _compared(sides: DataFrame, percent: int) -> DataFrame:
+    """(id, root) for the sets (id, component, shingles) that come together in a
+    `place` as part x or y of it and are similar; linked ones lead to one root.
+    Sets of the most common component there aren't compared with each other."""
     def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        block, ids, component = (rows[c].to_numpy() for c in ("block", "id", "component"))
+        part, ids, component = (rows[c].to_numpy() for c in ("part", "id", "component"))
         lists = rows["shingles"].combine_chunks()
         shingles, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
-        x, y = (block == k.as_py() for k in key)
+        x, y = (part == k.as_py() for k in key[1:])
         labels, times = np.unique(component, return_counts=True)
         common = component == labels[times.argmax()]
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
@@ -148,8 +150,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 found.append((own[own != root], root[own != root]))
         return pa.table([np.concatenate(c) for c in zip(*found)], ["id", "root"])
 
-    sent = pairs.select("x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
-    return sets.join(small_side(staged(sent, "sent_blocks")), "block").groupBy("x", "y").applyInArrow(compare, "id bigint, root bigint")
+    return sides.groupBy("place", "x", "y").applyInArrow(compare, "id bigint, root bigint")
 
 
 def linked_roots(x: np.ndarray, y: np.ndarray, linked: np.ndarray) -> np.ndarray:
@@ -188,35 +189,40 @@ def _link_classes(docs: DataFrame, classes: DataFrame, shingle: int, percent: in
     typical = staged(members.groupBy("id").agg(F.sum("n").alias("typical")), "typical_members")
     centres = staged(members.join(typical, "id").groupBy("key").agg(
         F.max(F.struct("typical", "id")).alias("centre")).select("key", "centre.id").toDF("key", "centre"), "centres")
-    groups = members.join(centres, "key").groupBy("id").agg(F.mode("centre", True).alias("group"))
+    groups = staged(members.join(centres, "key").groupBy("id").agg(F.mode("centre", True).alias("group")), "bucket_groups")
+    for _ in range(JUMPS):  # the centre of a group may itself belong to one
+        groups = groups.join(groups.toDF("group", "next"), "group").select("id", F.col("next").alias("group"))
 
-    own = staged(classes.join(groups, "id").select("id", *MARKS, "n_shingles", "group"), "bucket_classes")
-    parts = staged(own.groupBy("group").agg(
-        F.ceil(F.sum(F.col("n_shingles") + SET_SHINGLES) / BLOCK_SHINGLES).alias("parts")), "group_sizes")
+    cost = (F.col("n_shingles") + SET_SHINGLES).alias("cost")
+    own = staged(classes.join(groups, "id").select("id", *MARKS, cost, "group"), "bucket_classes")
+    parts = staged(own.groupBy("group").agg(F.ceil(F.sum("cost") / BLOCK_SHINGLES).alias("parts")), "group_sizes")
     placed = staged(own.join(parts, "group").select(
-        "id", *MARKS, "group", F.xxhash64("group", F.pmod(F.xxhash64("id"), "parts")).alias("block")), "set_blocks")
+        "id", *MARKS, "cost", "group", F.xxhash64("group", F.pmod(F.xxhash64("id"), "parts")).alias("block")), "set_blocks")
     sets = _sets_of(docs, placed, shingle)
 
     home = placed.select(F.col("id").alias("group"), F.col("block").alias("home"))
-    first = staged(placed.join(home, "group").select(
-        F.least("block", "home").alias("x"), F.greatest("block", "home").alias("y")).distinct(), "first_blocks")
-    links = staged(_compared(first, sets.withColumn("component", F.col("id")), percent), "first_links")
+    pairs = placed.join(home, "group").select(F.lit(0).cast("long").alias("place"), F.least("block", "home").alias("x"),
+                                              F.greatest("block", "home").alias("y")).distinct()
+    first = staged(pairs.select("*", F.explode(F.array_distinct(F.array("x", "y"))).alias("block")), "first_blocks")
+    sides = sets.join(small_side(first), "block").withColumnRenamed("block", "part").withColumn("component", F.col("id"))
+    links = staged(_compared(sides, percent), "first_links")
     components = connected_components(links, "id", "root").withColumnRenamed("vertex", "id")
 
-    # now the documents that share a bucket with one that is still apart from them
+    # now the documents that share a key with one that is still apart from them
     labelled = staged(placed.join(components, "id", "left").select(
-        "id", "block", F.coalesce("component", "id").alias("component")), "labelled_classes")
-    extent = [F.min("component").alias("low"), F.max("component").alias("high")]
+        "id", "cost", F.coalesce("component", "id").alias("component")), "labelled_classes")
     here = members.select("id", "key").join(labelled, "id")
-    mixed_keys = staged(here.groupBy("key").agg(*extent).where("low < high").select("key"), "mixed_buckets")
-    apart = staged(here.join(small_side(mixed_keys), "key"), "mixed_members")
-    in_blocks = staged(apart.groupBy("key", "block").agg(*extent), "bucket_blocks")
-    x, y = in_blocks.alias("x"), in_blocks.alias("y")
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.block") <= F.col("y.block"))
-                  & (F.least("x.low", "y.low") < F.greatest("x.high", "y.high")))
-    rest = rest.select(F.col("x.block").alias("x"), F.col("y.block").alias("y")).distinct().join(first, ["x", "y"], "left_anti")
-    wanted = staged(apart.select("id", "component").distinct(), "documents_apart")
-    more = staged(_compared(rest, sets.join(small_side(wanted), "id"), percent), "more_links")
+    same = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"members_{i}") for i in (0, 1)]  # equal for keys of the same documents
+    mixed_keys = here.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.ceil(F.sum("cost") / BLOCK_SHINGLES).alias("parts"), *same).where("low < high")
+    mixed_keys = staged(mixed_keys.groupBy("members_0", "members_1").agg(
+        F.min(F.struct("key", "parts")).alias("k")).select("k.*"), "mixed_buckets")
+    part = F.pmod(F.xxhash64("id"), "parts")
+    apart = here.join(small_side(mixed_keys), "key").select(
+        "id", "component", F.col("key").alias("place"), part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    apart = staged(apart.select("id", "component", "place", "part", F.least("part", "other").alias("x"),
+                                F.greatest("part", "other").alias("y")), "documents_apart")
+    more = staged(_compared(sets.drop("block").join(small_side(apart), "id"), percent), "more_links")
     return connected_components(links.unionByName(more), "id", "root").withColumnRenamed("vertex", "id")
 
 
