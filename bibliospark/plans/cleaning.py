@@ -156,17 +156,17 @@ def clean_all_sources(acm_raw: DataFrame, sd_raw: DataFrame, ieee_raw: DataFrame
     return out.select("source", *CLEAN_COLUMNS)
 
 
-def append_to_collection(spark: SparkSession, batch: DataFrame, collection: str) -> int:
+def append_to_collection(spark: SparkSession, batch: DataFrame, collection: str, schema: str = COLLECTION_SCHEMA) -> int:
     """Append rows whose id the collection does not hold yet.
 
     Rerunning a batch, whole or after a stop part way, adds only what is
     missing: a stopped Spark write commits no files, and ids present from an
     earlier run are filtered by an anti-join. Returns the appended row count.
     """
-    rows = batch.select(*[c.split(" ")[0] for c in COLLECTION_SCHEMA.split(", ")])
+    rows = batch.select(*[c.split(" ")[0] for c in schema.split(", ")])
     shared_dir(spark)
-    if parquet_exists(spark, collection, COLLECTION_SCHEMA):
-        have = spark.read.schema(COLLECTION_SCHEMA).parquet(collection).select("id")
+    if parquet_exists(spark, collection, schema):
+        have = spark.read.schema(schema).parquet(collection).select("id")
         rows = rows.join(have, "id", "left_anti")
     staged = rows.checkpoint(eager=True)
     n = staged.count()

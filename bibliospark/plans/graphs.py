@@ -9,12 +9,15 @@ the data — instead of all pairs of a group.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliospark.functions.text import collapse_ws, token_set, ws_trim
+from bibliospark.functions.text import collapse_ws, is_blank, sorted_set, token_set, ws_trim
 from bibliospark.operators.components import connected_components, with_component_size
-from bibliospark.sources.tables import read_table, shared_dir
+from bibliospark.plans.collection import normalize_articles
+from bibliospark.sources.tables import read_table, run_dir, shared_dir
 
 MIN_TITLE_KEY_LENGTH = 20
 
@@ -50,7 +53,8 @@ def duplicate_article_clusters(articles: DataFrame) -> DataFrame:
     """Documents linked, transitively, through a shared DOI or a shared long
     normalized title; one row per document in a cluster of two or more."""
     keyed = article_keys(articles)
-    first = keyed.groupBy("key").agg(F.min("doc_id").alias("src"))
+    # checkpointed, so that Spark can split the documents of a frequent key
+    first = keyed.groupBy("key").agg(F.min("doc_id").alias("src")).checkpoint()
     edges = keyed.join(first, "key").select("src", F.col("doc_id").alias("dst"))
     labels = with_component_size(connected_components(edges))
     return labels.where(F.col("component_size") >= 2).select(
@@ -62,3 +66,47 @@ def duplicate_article_clusters(articles: DataFrame) -> DataFrame:
 def duplicate_article_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
     return duplicate_article_clusters(read_table(spark, data_dir, "articles"))
+
+
+DATE_FIELDS = ["date_text", "year", "month", "month_name", "day"]
+NAME_LISTS = ["authors", "universities", "countries"]
+
+
+def merge_article_records(articles: DataFrame) -> DataFrame:
+    """One full record for each article, from all documents that describe it
+    (see duplicate_article_clusters); article_id is the smallest of their ids.
+
+    Each field comes from the smallest id where it isn't missing, that is NULL,
+    blank or an empty list. The date fields come together from the smallest id
+    with a year, and authors, universities and countries from all documents.
+    One aggregate picks all fields. Only documents in a cluster take part in it;
+    the others pass by."""
+    typed = normalize_articles(articles)
+    clusters = duplicate_article_clusters(articles).select(F.col("doc_id").alias("id"), F.col("cluster_id").alias("article_id")).checkpoint()
+    labelled = typed.join(clusters, "id", "left")
+
+    def first_with(present, field):
+        return F.min(F.when(present, F.struct("id", field)))
+
+    fields = [c for c in typed.columns if c not in ("id", *DATE_FIELDS, *NAME_LISTS)]
+    present = {c: F.size(c) > 0 if c == "locations" else ~is_blank(c) for c in fields}
+    dates = F.struct(F.isnull("year").alias("undated"), "id", *DATE_FIELDS)
+    merged = labelled.where("article_id IS NOT NULL").groupBy("article_id").agg(
+        F.count(F.lit(1)).alias("n_documents"), *[first_with(present[c], c)[c].alias(c) for c in fields], F.min(dates).alias("dates"),
+        *[sorted_set(F.flatten(F.collect_set(c))).alias(c) for c in NAME_LISTS])
+    no_list = F.array().cast("array<string>")
+    merged = merged.select("*", "dates.*")
+    alone = labelled.where("article_id IS NULL").select(
+        F.col("id").alias("article_id"), F.lit(1).cast("long").alias("n_documents"), *DATE_FIELDS, *NAME_LISTS,
+        *[F.when(present[c], F.col(c)).alias(c) for c in fields])
+    columns = ["article_id", "n_documents", *typed.columns[1:]]
+    return merged.select(columns).unionByName(alone.select(columns)).withColumn("locations", F.coalesce("locations", no_list))
+
+
+def merge_article_records_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the merged collection and return it."""
+    shared_dir(spark)
+    out = out_dir or os.path.join(run_dir(spark, "merged_articles"), "articles")
+    merged = merge_article_records(read_table(spark, data_dir, "articles"))
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.schema(merged.schema).parquet(out)

@@ -20,20 +20,29 @@ def read_json_records(spark: SparkSession, path: str, schema: str | T.StructType
     return spark.read.schema(schema).json(path)
 
 
-def read_json_array_records(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """Read files that each hold one indented JSON array of records."""
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+def read_json_array_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read files that each hold one JSON array of records, over any number of
+    lines. Added are `file` and `place`, the record's place in its array from
+    0, which together identify records that have no key.
+
+    Such a file can't be split, so its records are read in order by one task.
+    They are kept in the checkpoint folder with their running numbers, from
+    which the places follow however the files are dealt to tasks.
+    """
+    names = spark.createDataFrame([], schema).columns
+    rows = spark.read.schema(schema).option("multiLine", True).json(path).select(
+        *names, F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("_at")).checkpoint()
+    first = rows.groupBy("file").agg(F.min("_at").alias("_first"))
+    return rows.join(first, "file").select(*names, "file", (F.col("_at") - F.col("_first")).alias("place"))
 
 
-def read_url_list(spark: SparkSession, path: str) -> DataFrame:
-    """Read files that each hold a JSON array of bare URL strings, one row per
-    entry in file order (`pos`), duplicates kept."""
-    text = spark.read.option("wholetext", True).text(path).select(
-        F.input_file_name().alias("file"), F.col("value")
-    )
-    return text.select(
-        "file", F.posexplode(F.from_json("value", "array<string>")).alias("pos", "url")
-    )
+def read_url_lists(spark: SparkSession, path: str) -> DataFrame:
+    """Read saved link lists: files that each hold one JSON array of URL
+    strings, in folders named list_name=<name>. One row per entry: list_name,
+    pos (its place in the array, from 0) and url, unchanged. Repeats are kept;
+    a list has to fit in a task's memory."""
+    lists = spark.read.schema("value string, list_name string").option("wholetext", True).text(path)
+    return lists.select("list_name", F.posexplode(F.from_json("value", "array<string>")).alias("pos", "url"))
 
 
 def infer_json_schema(spark: SparkSession, path: str) -> DataFrame:
@@ -80,3 +89,21 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
     if parquet_exists(spark, path, schema):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
+
+
+#: Fields of the article table, in its order, and their keys in document exports.
+ARTICLE_DOCUMENT_KEYS = {
+    "doc_id": "_id", "title": "Title", "abstract": "Abstract", "type": "Type", "access": "Access", "date_text": "Date",
+    "year": "Year", "month": "Month", "month_name": "MonthName", "day": "Day", "doi": "DOI", "publisher": "Publisher",
+    "authors": "Authors", "locations": "Locations", "universities": "Universities", "countries": "Countries",
+}
+
+
+def read_article_documents(spark: SparkSession, path: str, format: str = "json") -> DataFrame:
+    """Read the article collection from a document export in any format that
+    Spark reads and that has lists (JSON lines, ORC, Avro, Parquet), with the
+    columns of the article table. A key that a document lacks, or that all
+    lack, is NULL; text stays as it is."""
+    schema = ", ".join(f"{key} {'array<string>' if c == 'locations' else 'string'}" for c, key in ARTICLE_DOCUMENT_KEYS.items())
+    documents = spark.read.format(format).schema(schema).load(path)
+    return documents.select(*[F.col(key).alias(c) for c, key in ARTICLE_DOCUMENT_KEYS.items()])
