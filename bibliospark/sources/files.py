@@ -41,7 +41,7 @@ def read_url_lists(spark: SparkSession, path: str) -> DataFrame:
     strings, in folders named list_name=<name>. One row per entry: list_name,
     pos (its place in the array, from 0) and url, unchanged. Repeats are kept;
     a list has to fit in a task's memory."""
-    lists = spark.read.schema("value string, list_name string").option("wholetext", True).text(path)
+    lists = spark.read.schema("value string, list_name string").text(path, wholetext=True)
     return lists.select("list_name", F.posexplode(F.from_json("value", "array<string>")).alias("pos", "url"))
 
 
