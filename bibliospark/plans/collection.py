@@ -27,7 +27,7 @@ from bibliospark.functions.text import (
 )
 from bibliospark.operators.stable_ids import content_hash
 from bibliospark.plans import sqltext as q
-from bibliospark.sources.tables import TABLE_SCHEMAS, read_table, run_dir
+from bibliospark.sources.tables import TABLE_SCHEMAS, read_table, run_dir, shared_dir
 
 TYPED_ARTICLES_SCHEMA = (
     "id string, title string, abstract string, type string, access string, date_text string, "
@@ -223,10 +223,11 @@ def duplicate_documents_job(spark: SparkSession, data_dir: str, out_dir: str | N
     (the one with the smallest id); returns the groups of copies."""
     out = out_dir or run_dir(spark, "deduplicated_articles")
     articles = read_table(spark, data_dir, "articles")
-    content = [c for c in articles.columns if c != "doc_id"]
-    keep = articles.groupBy(content_hash(articles, content).alias("_h")).agg(F.min("doc_id").alias("doc_id"))
-    articles.join(keep.select("doc_id"), "doc_id", "left_semi").write.mode("overwrite").parquet(out)
-    return duplicate_documents(articles)
+    shared_dir(spark)
+    groups = duplicate_documents(articles).checkpoint()
+    copies = groups.select(F.explode("doc_ids").alias("doc_id"), "first_doc_id").where("doc_id != first_doc_id")
+    articles.join(copies, "doc_id", "left_anti").write.mode("overwrite").parquet(out)
+    return groups
 
 
 _CONTENT_COLS = [c.strip().split(" ")[0] for c in TABLE_SCHEMAS["articles"].split(",") if not c.strip().startswith("doc_id")]

@@ -22,13 +22,17 @@ def ok_fetch(df: DataFrame | None = None):
 
 def latest_page_per_url(pages: DataFrame) -> DataFrame:
     """One row per URL: its latest fetch (ties to the larger page_id), with
-    the number of fetches seen. Failed fetches count and can be latest."""
-    order = F.struct("fetched_at", "page_id")
-    best = F.max_by(F.struct(*PAGE_COLUMNS), order)
-    return (
+    the number of fetches seen. Failed fetches count and can be latest. Pages
+    are compared without their bodies, and only with URLs fetched repeatedly."""
+    repeated = (
         pages.groupBy("url")
-        .agg(best.alias("p"), F.count(F.lit(1)).alias("n_fetches"))
-        .select("url", *[F.col(f"p.{c}").alias(c) for c in PAGE_COLUMNS], "n_fetches")
+        .agg(F.max(F.struct("fetched_at", "page_id")).alias("latest"), F.count(F.lit(1)).alias("n_fetches"))
+        .where("n_fetches > 1")
+    )
+    return (
+        pages.join(repeated, "url", "left")
+        .where(F.col("latest").isNull() | (F.col("page_id") == F.col("latest.page_id")))
+        .select("url", *PAGE_COLUMNS, F.coalesce("n_fetches", F.lit(1)).cast("long").alias("n_fetches"))
     )
 
 
