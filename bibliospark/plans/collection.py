@@ -69,11 +69,12 @@ def normalize_articles(articles: DataFrame) -> DataFrame:
 def normalize_articles_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write typed articles partitioned by year; return the written table.
 
-    Rows are sorted by year inside each task before the write, so a task
-    keeps one open file at a time instead of one per year."""
+    Rows are brought together by year before the write, large years in several
+    tasks and small ones in a common task, so no year gets a file from every
+    task; sorted by year, a task keeps one open file at a time."""
     out = out_dir or run_dir(spark, "typed_articles")
     typed = normalize_articles(read_table(spark, data_dir, "articles"))
-    typed.sortWithinPartitions("year").write.mode("overwrite").partitionBy("year").parquet(out)
+    typed.hint("rebalance", "year").sortWithinPartitions("year").write.mode("overwrite").partitionBy("year").parquet(out)
     return spark.read.schema(TYPED_ARTICLES_SCHEMA).parquet(out).select(*_names(TYPED_ARTICLES_SCHEMA))
 
 

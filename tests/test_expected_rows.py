@@ -1,8 +1,9 @@
 """Reports over a few made-up rows, with results worked out by hand."""
 
 from datetime import datetime
+from decimal import Decimal
 
-from bibliospark.plans import crawl
+from bibliospark.plans import cleaning, crawl
 from bibliospark.plans import ranking_reports as rr
 from bibliospark.sources.tables import TABLE_SCHEMAS
 
@@ -56,3 +57,31 @@ def test_latest_and_pending_pages(spark):
         ("b", 0, "v"), ("a", 7, "v "), ("a", 9, "v"), ("a", 1, "u"), ("a", 2, "w"), ("c", 3, "x")], "list_name string, pos int, url string")
     pending = crawl.pending_urls(lists, pages).select("url", "n_listed", "first_list", "first_pos")
     assert sorted(_rows(pending)) == [("v", 3, "a", 7), ("x", 1, "c", 3)]
+
+
+def test_journal_rank_history_and_top_journals(spark):
+    schema = TABLE_SCHEMAS["rankings"]
+    records = spark.createDataFrame([
+        ("a", 1, "Zeta", "", "1.234,5", "Q2", " 2020", "Art (Q1); Music"), ("b", 1, "Eta", "", "0,7", "Q1", "2020", "Art (Q2)"),
+        ("c", 1, "", "", "", "-", "2021", "Art"), ("d", 2, None, "", "1.234,5", "Q5", "2020", "Art;;Art (Q3)"),
+        ("e", 3, "Nu", "", "2000", "Q1", "2020", "Art (Q9)"), ("f", None, "No id", "", "9", "Q1", "2020", "Art"),
+        ("g", 4, "No year", "", "9", "Q1", "n/a", "Art"), ("h", 5, "Xi", "", "1", None, "2020", "Art")], schema)
+    history = sorted(_rows(rr.journal_rank_history(records)))
+    assert history == [
+        (1, 2020, 2, "Q1", Decimal("1234.5"), "Eta"), (1, 2021, 1, None, None, None), (2, 2020, 1, None, Decimal("1234.5"), None),
+        (3, 2020, 1, "Q1", Decimal("2000"), "Nu"), (5, 2020, 1, None, Decimal("1"), "Xi")]
+    top = sorted(_rows(rr.top_journals_per_category_year(records, k=2)))
+    assert top == [
+        ("Art", 2020, 1, 1, Decimal("1234.5")), ("Art", 2020, 2, 2, Decimal("1234.5")),
+        ("Art (Q9)", 2020, 1, 3, Decimal("2000")), ("Music", 2020, 1, 1, Decimal("1234.5"))]
+
+
+def test_cleaned_sd_rows(spark):
+    """Made-up raw records: a full one, repeated, and one with nothing usable."""
+    full = ("T", "", "Article", "Open", "Volume 7, 15 March 2021, 100123", "d", "J", ["Bo B", " Al A ", "", "Bo B"],
+            ["View ProfileLab, Univ A, Lima, Peru\nmore", " ", "Univ B, Chile"])
+    bare = ("", None, None, "", "no date", None, "", None, None)
+    got = _rows(cleaning.clean_sd(spark.createDataFrame([full, bare, full], TABLE_SCHEMAS["sd_raw"])))
+    cleaned = ("T", None, "Article", "Open", "15 March 2021", 2021, 3, "March", 15, "d", "J", ["Al A", "Bo B"],
+               ["Lab, Univ A, Lima, Peru", "Univ B, Chile"], ["Chile", "Lab", "Univ A", "Univ B"], ["Chile", "Peru"])
+    assert got == [cleaned, (None,) * 11 + ([], [], [], []), cleaned]
