@@ -104,6 +104,29 @@ def articles_per_iso_country_year_job(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
+def publisher_country_matrix(articles: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Titled articles per publisher and ISO country. An article counts once
+    for each country it names, in whatever spellings. Articles with the same
+    publisher and the same list of countries are counted before their lists
+    are taken apart, so only such groups are shuffled, not articles."""
+    groups = (
+        articles.where(is_titled("title") & is_titled("publisher"))
+        .groupBy("publisher", "countries")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    lists = articles.select("countries").distinct().select("countries", F.explode(split_tokens("countries")).alias("spelling"))
+    codes = resolve_spellings(lists, "spelling", country_codes).where("iso_alpha3 IS NOT NULL").select("countries", "iso_alpha3")
+    return (
+        groups.join(codes.distinct(), "countries")
+        .groupBy("publisher", "iso_alpha3")
+        .agg(F.sum("n").alias("n_articles"))
+    )
+
+
+def publisher_country_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publisher_country_matrix(read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "country_codes"))
+
+
 def _fold_sql(e: str) -> str:
     return q.trim_ws(rf"regexp_replace(strip_accents(lower({e})), '[\s\p{{Z}}\x{{85}}\x{{0B}}]+', ' ', 'g')")
 
@@ -149,3 +172,14 @@ FROM t JOIN res USING (spelling)
 WHERE year IS NOT NULL AND iso_alpha3 IS NOT NULL
 GROUP BY iso_alpha3, year
 """
+
+PUBLISHER_COUNTRY_MATRIX_SQL = f"""
+WITH t AS (SELECT doc_id, publisher, unnest({q.tokens('countries')}) AS spelling
+           FROM articles WHERE {q.titled()} AND {q.titled('publisher')}),
+s AS (SELECT DISTINCT spelling FROM t),
+{_RESOLVE_SQL}
+SELECT publisher, iso_alpha3, count(DISTINCT doc_id)::BIGINT AS n_articles
+FROM t JOIN res USING (spelling)
+WHERE iso_alpha3 IS NOT NULL
+GROUP BY publisher, iso_alpha3
+"""

@@ -21,6 +21,7 @@ folder.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -152,11 +153,15 @@ def load_dimensions(spark: SparkSession, source: DataFrame, wh: str, dims: list[
     numbered.select("dimension", "id", "member").write.partitionBy("dimension").parquet(path)
     members = spark.read.schema("id bigint, member string, dimension string").parquet(path)
     added = members.count()
-    if added:
-        for d in dims:
-            members.where(F.col("dimension") == d.name).select(
-                F.col("id").alias(d.key), F.col("member").cast(d.dtype).alias(d.name), *_validity()
-            ).write.mode("append").parquet(os.path.join(wh, d.table))
+
+    def append(d: Dimension) -> None:
+        members.where(F.col("dimension") == d.name).select(
+            F.col("id").alias(d.key), F.col("member").cast(d.dtype).alias(d.name), *_validity()
+        ).write.mode("append").parquet(os.path.join(wh, d.table))
+
+    if added:  # most dimensions are small, so their writes run side by side
+        with ThreadPoolExecutor(len(dims)) as writers:
+            list(writers.map(append, dims))
     return added
 
 
