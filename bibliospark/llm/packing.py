@@ -14,6 +14,7 @@ Then the small ones go, longest first, to the fullest sequence with room.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from bisect import bisect_left, bisect_right, insort
@@ -36,9 +37,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
 #: Symbols that may follow a word; an apostrophe isn't among them, as 's and others are tokens.
 SYMBOLS = ".,;:!?%*&$#|()[]"
+#: Words of these letters, of which none changes in Unicode's normal form, can go to the tokenizer's model directly.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Strings whose ids a task remembers, to encode each of them only once, and the characters that
 #: such a string has at most. Longer ones seldom come again.
-REMEMBERED = 100_000
+REMEMBERED = 250_000
 REMEMBERED_LENGTH = 24
 
 
@@ -48,33 +51,49 @@ class Encoder(dict):
 
     No token of such a tokenizer reaches across a space or a line end, so a
     text's ids are those of the strings between them, one after another. This
-    is a dictionary of the strings seen. Most of these are ASCII letters with
-    or without symbols after them. They need none of the tokenizer's
+    is a dictionary of the strings seen. Most of these are words of LETTERS
+    with or without symbols after them. They need none of the tokenizer's
     normalizing and splitting, which takes most of its time, so the letters go
     to its model as they are.
+
+    A full dictionary keeps the strings it has, as frequent ones come early. It
+    starts anew after as many unknown strings again, as texts may then be of
+    another kind.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.is_word = re.compile(f"[{LETTERS}]+").fullmatch
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.signs = {ord(c): split(c)[0][0] for c in map(chr, range(0xDF, 0x100)) if self.is_word(c)}  # as the model writes them
+        self.unknown = 0
 
     def __missing__(self, string: str) -> bytes:
         word = string.rstrip(SYMBOLS)
-        if word.isascii() and word.isalpha():
-            ids = array("i", [t.id for t in self.tokenizer.model.tokenize(word.lower())]).tobytes()
-            ids += self[string[len(word):]] if len(word) < len(string) else b""
-        else:
+        if not self.is_word(word):
             ids = array("i", self.tokenizer.encode(string, add_special_tokens=False).ids).tobytes()
-        if len(string) <= REMEMBERED_LENGTH:
+        elif len(word) < len(string):
+            return self[word] + self[string[len(word):]]
+        else:
+            ids = array("i", [t.id for t in self.model.tokenize(word.lower().translate(self.signs))]).tobytes()
+        if len(self) >= REMEMBERED:
+            self.unknown += 1
+        elif len(string) <= REMEMBERED_LENGTH:
             self[string] = ids
         return ids
 
     def ids(self, text: str) -> np.ndarray:
-        if len(self) > REMEMBERED:
+        if self.unknown > REMEMBERED:
             self.clear()
         return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), np.int32)
 
+    def clear(self) -> None:
+        super().clear()
+        self.unknown = 0
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(path: str) -> Encoder:
