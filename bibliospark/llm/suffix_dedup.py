@@ -49,6 +49,8 @@ BUCKET_BYTES = 8 << 20
 ARRAY_BYTES = 1 << 16
 #: Bytes of a common mark to expect in the sample at least.
 SAMPLE_BYTES = 1 << 13
+#: Passages that a task gathers before it sends them on. With fewer, large tables would get many short lists.
+GATHERED = 1 << 19
 
 
 def passages(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -90,7 +92,7 @@ def _numbered(batch: pa.RecordBatch) -> Iterator[tuple]:
     for block in blocks(batch.column("text")):
         start, end, text, mark = passages(block)
         first = np.searchsorted(text, np.arange(len(block.starts) - 1))
-        rows = [batch.column(c).slice(block.first, len(block.starts) - 1).to_numpy(zero_copy_only=False) for c in ("doc_id", "row")]
+        rows = [batch.column(c).slice(block.first, len(block.starts) - 1).to_numpy(zero_copy_only=False) for c in ("doc", "row")]
         yield block, start, end, text, mark, np.arange(len(text)) - first[text], *rows
 
 
@@ -129,23 +131,30 @@ def _common_marks(docs: DataFrame, size: int) -> np.ndarray:
 
 def _marked(docs: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
     """The passages by bucket of their marks, or of their own hashes if the mark
-    is common. Of those that an earlier document of the same block of texts has
-    as a whole, only row and number are sent on, by bucket of the row."""
+    is common. Of those that an earlier document gathered with them has as a
+    whole, only row and number are sent on, by bucket of the row."""
     names = ["bucket", "mark", "same", "doc", "row", "number", "whole_row", "whole_number"]
 
+    def by_bucket(mark: np.ndarray, same: np.ndarray, doc: np.ndarray, row: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
+        again = doc > _first_of(doc, same, mark)
+        bucket = _bucket(np.where(again, row.view(np.uint64), np.where(np.isin(mark, common), same, mark)), buckets).astype(np.int32)
+        keys, new = np.unique(bucket), ~again
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys), *_lists(keys, bucket[new], *(x[new] for x in (mark.view(np.int64), same.view(np.int64), doc, row, number))),
+             *_lists(keys, bucket[again], row[again], number[again])], names)
+
     @frees_memory
     def mark_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, size = [], 0
         for batch in batches:
             for block, start, end, text, mark, number, doc, row in _numbered(batch):
-                if not len(mark):
-                    continue
-                same, doc, row, number = span_hashes(block.data, start, end), doc[text], row[text], number.astype(np.int32)
-                again = doc > _first_of(doc, same, mark)
-                bucket = _bucket(np.where(again, row.view(np.uint64), np.where(np.isin(mark, common), same, mark)), buckets).astype(np.int32)
-                keys, new = np.unique(bucket), ~again
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), *_lists(keys, bucket[new], *(x[new] for x in (mark.view(np.int64), same.view(np.int64), doc, row, number))),
-                     *_lists(keys, bucket[again], row[again], number[again])], names)
+                gathered.append((mark, span_hashes(block.data, start, end), doc[text], row[text], number.astype(np.int32)))
+                size += len(mark)
+                if size >= GATHERED:
+                    yield by_bucket(*map(np.concatenate, zip(*gathered)))
+                    gathered, size = [], 0
+        if size:
+            yield by_bucket(*map(np.concatenate, zip(*gathered)))
 
     return docs.mapInArrow(mark_passages, "bucket int, mark array<bigint>, same array<bigint>, doc array<bigint>, "
                            "row array<bigint>, number array<int>, whole_row array<bigint>, whole_number array<int>")
@@ -369,19 +378,26 @@ def _parts(docs: DataFrame, chosen: DataFrame, buckets: int, common: np.ndarray)
                      pa.array([data[a:b] for a, b in zip(start[at], end[at])], pa.binary())], _PARTS)
 
     own = chosen.where(F.size("part") > 0).select("row", "part")
-    return docs.join(own, "row").select("doc_id", "row", "text", "part").mapInArrow(
+    return docs.join(own, "row").mapInArrow(  # with all columns, see find_repeats()
         cut, "bucket int, mark bigint, doc bigint, row bigint, number int, start int, end int, bytes binary")
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
     """`docs` with the columns row, whole (numbers of passages) and spans
-    (number, start, end), which tell what earlier documents have too."""
+    (number, start, end), which tell what earlier documents have too.
+
+    Texts are needed twice after the passages are compared: for the bytes of
+    those that differ, and for the result. Both joins take the same columns of
+    the same distributed rows, and what they join is distributed alike, so Spark
+    shuffles the texts only once.
+    """
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "row", "text")
-    if not isinstance(docs.schema["doc_id"].dataType, IntegralType):
-        ids = number_in_order(texts.select("doc_id").distinct(), [F.col("doc_id")], id_col="nth")
-        texts = texts.join(ids, "doc_id").select(F.col("nth").alias("doc_id"), "row", "text")
-    texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
+    if isinstance(docs.schema["doc_id"].dataType, IntegralType):
+        docs = docs.withColumn("doc", F.col("doc_id").cast("long"))
+    else:
+        ids = docs.where("doc_id IS NOT NULL").select("doc_id").distinct()
+        docs = docs.join(number_in_order(ids, [F.col("doc_id")], id_col="doc"), "doc_id", "left")
+    texts = docs.where("doc IS NOT NULL AND text IS NOT NULL").select("doc", "row", "text")
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = int(size // BUCKET_BYTES) + 1
     common = _common_marks(texts, size)
@@ -391,10 +407,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         "part_row array<bigint>, part_number array<int>")
     found = staged(compared.repartition(tasks, "documents").groupBy("documents").applyInArrow(
         _by_document, "row bigint, whole array<int>, part array<int>"), "repeated_passages")
-    spans = _parts(texts, found, buckets, common).repartition(tasks, "bucket").groupBy("bucket").applyInArrow(
+    docs = docs.repartition(tasks, "row")
+    spans = _parts(docs, found, buckets, common).repartition(tasks, "bucket").groupBy("bucket").applyInArrow(
         _compare_parts, "row bigint, number int, start int, end int")
-    spans = spans.groupBy("row").agg(F.collect_list(F.struct("number", "start", "end")).alias("spans"))
-    repeats = staged(found.select("row", "whole").join(spans, "row", "left"), "repeats")
+    spans = spans.repartition(tasks, "row").groupBy("row").agg(F.collect_list(F.struct("number", "start", "end")).alias("spans"))
+    repeats = found.select("row", "whole").repartition(tasks, "row").join(spans, "row", "left")
     return docs.join(repeats, "row", "left")
 
 
@@ -466,7 +483,8 @@ def cut_repeated_text(docs: DataFrame, words: int | None = None) -> DataFrame:
     character goes only if all its bytes are repeated. If `words` is given,
     only whole words go, and only more than so many in a row."""
     names = docs.columns
-    found = find_repeats(docs.select("doc_id", "text", F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(names)]).alias("all")))
+    others = [(F.lit(None) if c == "text" else F.col(c)).alias(f"_{i}") for i, c in enumerate(names)]  # no text twice
+    found = find_repeats(docs.select("doc_id", "text", F.struct(*others).alias("all")))
 
     @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -479,7 +497,7 @@ def cut_repeated_text(docs: DataFrame, words: int | None = None) -> DataFrame:
                     gone = gone if words is None else _long_runs(data, gone, words)
                 texts.append(data[~gone].tobytes().decode() if text.is_valid else None)
             columns = list(batch.column("all").flatten())
-            columns[names.index("text")] = pa.array(texts, columns[names.index("text")].type)
+            columns[names.index("text")] = pa.array(texts, batch.column("text").type)
             yield pa.RecordBatch.from_arrays(columns, names)
 
     return found.mapInArrow(cut, docs.schema)

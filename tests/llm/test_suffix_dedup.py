@@ -108,3 +108,16 @@ def test_only_long_passages_go_and_only_whole_words(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_text(spark, docs, "").collect()}
     assert left == {1: rows[0][1], 2: f"two yyend {phrase} more zzother lasting so", 3: rows[2][1], 4: " end"}
+
+
+def test_texts_are_shuffled_once_after_the_comparison(spark):
+    docs = spark.createDataFrame([(i, f"{i} " + "z" * 60) for i in range(9)], "doc_id long, text string")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = sd.repeated_text(docs)
+        assert sum(r.n_removed for r in found.collect()) == 8 * 61
+        final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "ReusedExchange" in final
