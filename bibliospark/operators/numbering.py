@@ -1,8 +1,8 @@
 """Dense, ordered surrogate keys without a single-task global sort.
 
-Rows are range-partitioned and sorted in key order and written, with their
-place in their partition, to the shared checkpoint folder once, so the places
-are fixed even if a task reruns. The ids are these places, shifted by the row
+Rows are range-partitioned and sorted in key order and written as Parquet, with
+their place in their partition, to the shared checkpoint folder once, so the
+places are fixed even if a task reruns. Readers of one group skip the others. The ids are these places, shifted by the row
 counts of the earlier partitions of the same group. Only the per
 (partition, group) counts, one small row each, meet in a single window.
 """
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bibliospark.sources.tables import run_dir
+
 
 def number_in_order(
     df: DataFrame,
@@ -34,13 +36,11 @@ def number_in_order(
         return number_in_order(df, order, "_g", base, id_col, partitions).drop("_g")
     keys = [F.col(group_col), *order]
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    staged = (
-        df.repartitionByRange(int(n), *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_at", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-        .withColumn("_pid", F.shiftright("_at", 33))  # the partition is in the upper bits
-    )
+    placed = df.repartitionByRange(int(n), *keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id())
+    path = run_dir(df.sparkSession, "numbered")
+    placed.write.parquet(path)
+    staged = df.sparkSession.read.schema(placed.schema).parquet(path).withColumn(
+        "_pid", F.shiftright("_at", 33))  # the partition is in the upper bits
     counts = staged.groupBy("_pid", group_col).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_at").alias("_first"))
     before = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", group_col, (F.coalesce(F.sum("_cnt").over(before), F.lit(0)) + 1 - F.col("_first")).alias("_off"))

@@ -6,10 +6,11 @@ validity range) and a fact table of foreign keys. Loads only insert:
 * dimensions: every dimension's members come out of one scan of the input
   as (dimension, member) rows; members a table does not hold yet are found
   with an anti-join and numbered on from the table's largest id, in order of
-  the member lower-cased, then by code point (numbers in numeric order);
+  the member lower-cased, then by code point (numbers in numeric order).
+  Hashes tell first whether there are any, so that a repeated load moves no text;
 * facts: each input row resolves its keys with left equi-joins against the
   dimensions (a member held twice resolves to its lowest id). The joins are on
-  SHA-256 hashes of the members, so no long text is shuffled. Distinct key
+  hashes of the members, so no long text is shuffled. Distinct key
   combinations are compared null-safely with the stored facts, and only new
   combinations are appended.
 
@@ -140,22 +141,22 @@ def load_dimensions(spark: SparkSession, source: DataFrame, wh: str, dims: list[
     """Append unseen members to every dimension table; returns how many."""
     shared_dir(spark)  # numbering checkpoints there
     stored = _stored_rows(spark, wh, dims)
-    new = (
-        _member_rows(source, dims)
-        .dropDuplicates(["dimension", "member"])
-        .join(stored.select("dimension", "member"), ["dimension", "member"], "left_anti")
-    )
-    base = stored.groupBy("dimension").agg(F.max("id").alias("_base"))
+    new = _member_rows(source, dims).dropDuplicates(["dimension", "member"])
+    last = stored.groupBy("dimension").agg(F.max("id").alias("_base")).collect()  # a row per table
+    if last:
+        hashed = _member_rows(source, dims).select("dimension", _hash(F.col("member")).alias("hash")).distinct()
+        held = stored.select("dimension", _hash(F.col("member")).alias("hash"))
+        if hashed.join(held, ["dimension", "hash"], "left_anti").isEmpty():
+            return 0
+        new = new.join(stored.select("dimension", "member"), ["dimension", "member"], "left_anti")
+    base = spark.createDataFrame(last, "dimension string, _base bigint")
     numbered = number_in_order(
         new, [F.col("num"), F.lower("member"), F.col("member")], group_col="dimension", base=base
     )
-    path = run_dir(spark, "new_members")
-    numbered.select("dimension", "id", "member").write.partitionBy("dimension").parquet(path)
-    members = spark.read.schema("id bigint, member string, dimension string").parquet(path)
-    added = members.count()
+    added = numbered.count()
 
     def append(d: Dimension) -> None:
-        members.where(F.col("dimension") == d.name).select(
+        numbered.where(F.col("dimension") == d.name).select(
             F.col("id").alias(d.key), F.col("member").cast(d.dtype).alias(d.name), *_validity()
         ).write.mode("append").parquet(os.path.join(wh, d.table))
 
@@ -171,7 +172,8 @@ def dimension_rows(spark: SparkSession, wh: str, dims: list[Dimension]) -> DataF
 
 
 def _hash(member: Column) -> Column:
-    return F.sha2(member.cast("string"), 256)
+    """The first 16 bytes of the member's SHA-256 hash."""
+    return F.unhex(F.substring(F.sha2(member.cast("string"), 256), 1, 32))
 
 
 def _member_ids(spark: SparkSession, wh: str, dims: list[Dimension]) -> DataFrame:
@@ -181,15 +183,15 @@ def _member_ids(spark: SparkSession, wh: str, dims: list[Dimension]) -> DataFram
     path = run_dir(spark, "member_ids")
     ids = _stored_rows(spark, wh, dims).groupBy("dimension", _hash(F.col("member")).alias("hash")).agg(F.min("id").alias("id"))
     ids.write.partitionBy("dimension").parquet(path)
-    return spark.read.schema("hash string, id bigint, dimension string").parquet(path)
+    return spark.read.schema("hash binary, id bigint, dimension string").parquet(path)
 
 
 def resolve_keys(spark: SparkSession, source: DataFrame, wh: str, dims: list[Dimension]) -> DataFrame:
     """One row per input row with its foreign key per dimension (NULL when
     the value is not a member; the lowest id when a member is held twice).
-    Rows without a member look for their own doc_id, which matches nothing but
-    spreads them over the tasks."""
-    none = F.concat(F.lit("none of "), F.col("doc_id"))
+    Rows without a member look for a shorter hash of their doc_id, which matches
+    nothing but spreads them over the tasks."""
+    none = F.unhex(F.hex(F.xxhash64("doc_id")))
     keyed = source.select(*[F.coalesce(_hash(d.member().cast(d.dtype)), none).alias(f"_m_{d.name}") for d in dims])
     ids = _member_ids(spark, wh, dims)
     for d in dims:

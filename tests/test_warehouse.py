@@ -61,3 +61,12 @@ def test_facts_of_two_batches(spark):
     assert members == {("x", "b"): 1, ("x", "a"): 2, ("n", "9"): 1, ("n", "10"): 2}
     facts = sorted(tuple(r) for r in w.read_facts(spark, wh, "test").select("id_fact", "id_x", "id_n").collect())
     assert facts == [(1, None, None), (2, None, 1), (3, 1, 2), (4, 1, 1), (5, 2, None), (6, 2, 2)]
+
+
+def test_repeated_load_moves_no_members(spark, monkeypatch):
+    wh = os.path.join(spark.conf.get("spark.checkpoint.dir"), "wh-again")
+    dims = [w.Dimension("x", "string", lambda: F.nullif(F.col("x"), F.lit("")))]
+    rows = spark.createDataFrame([("b",), ("a",), (None,), ("",)], "x string")
+    assert w.load_dimensions(spark, rows, wh, dims) == 2
+    monkeypatch.setattr(w, "number_in_order", None)  # not needed again
+    assert w.load_dimensions(spark, rows, wh, dims) == 0
