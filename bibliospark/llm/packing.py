@@ -39,7 +39,7 @@ END_ID = 0
 SYMBOLS = ".,;:!?%*&$#|()[]"
 #: Words of these letters, of which none changes in Unicode's normal form, can go to the tokenizer's model directly.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-#: Strings whose ids a task remembers, to encode each of them only once, and the characters that
+#: Strings whose ids a process remembers, to encode each of them only once, and the characters that
 #: such a string has at most. Longer ones seldom come again.
 REMEMBERED = 250_000
 REMEMBERED_LENGTH = 24
@@ -78,7 +78,8 @@ class Encoder(dict):
         elif len(word) < len(string):
             return self[word] + self[string[len(word):]]
         else:
-            ids = array("i", [t.id for t in self.model.tokenize(word.lower().translate(self.signs))]).tobytes()
+            word = word.lower()
+            ids = array("i", [t.id for t in self.model.tokenize(word if word.isascii() else word.translate(self.signs))]).tobytes()
         if len(self) >= REMEMBERED:
             self.unknown += 1
         elif len(string) <= REMEMBERED_LENGTH:
@@ -97,7 +98,7 @@ class Encoder(dict):
 
 @lru_cache(maxsize=1)
 def shared_encoder(path: str) -> Encoder:
-    """Loaded once by each Python process, which works on many tasks."""
+    """Loaded once by each Python process, which works on many tasks and keeps the strings of earlier ones."""
     return Encoder(path)
 
 
@@ -135,7 +136,6 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep
                 ends = np.cumsum([0] + [r[2] for r in rows]).astype(np.int32)
                 columns.append(pa.ListArray.from_arrays(ends, np.concatenate(all_ids)))
             yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
-        encoder.clear()  # the process may go on to other work, which needs the memory
 
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
 

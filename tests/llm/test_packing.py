@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -89,3 +90,14 @@ def test_ids_of_stored_texts(spark, tokenizer_file):
         encoder = packing.Encoder(tokenizer_file)
         for text in texts:
             assert encoder.ids(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_strings_are_remembered_between_tasks(spark, tokenizer_file):
+    docs = spark.createDataFrame([(i, f"word{i} and more words") for i in range(64)], "doc_id long, text string").repartition(16)
+    packing.token_pieces(docs, tokenizer_file).collect()
+
+    def remembered(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(packing.shared_encoder(tokenizer_file))] * batch.num_rows, pa.int64())], ["n"])
+
+    assert max(r.n for r in docs.mapInArrow(remembered, "n long").collect()) > 0
